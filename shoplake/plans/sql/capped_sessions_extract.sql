@@ -1,0 +1,2 @@
+-- With a cap at least the table size: every PAGE hit, repeats kept.
+SELECT * FROM all_sessions_raw WHERE type = 'PAGE'

@@ -1,0 +1,5 @@
+-- The whole catalogue as one sorted array of structs, and its length.
+SELECT list(struct_pack(SKU := SKU, name := name, stockLevel := stockLevel, sentimentScore := sentimentScore)
+            ORDER BY SKU NULLS FIRST, name NULLS FIRST, stockLevel NULLS FIRST, sentimentScore NULLS FIRST) AS catalogue,
+       CAST(count(*) AS INT) AS product_count
+FROM products
