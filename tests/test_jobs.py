@@ -224,3 +224,73 @@ def test_participant_total_golden(spark):
     expected = {"Rudisha": 102.2, "Makhloufi": 102.6, "Murphy": 102.9, "Bosse": 103.4, "Rotich": 103.6,
                 "Lewandowski": 104.2, "Kipketer": 106.0, "Berian": 106.1}
     assert got.keys() == expected.keys() and all(abs(got[k] - v) < 1e-9 for k, v in expected.items())
+
+
+def _compact(v):
+    import json
+
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
+def _scalar_text(v):
+    import json
+
+    if v is None or isinstance(v, (dict, list)):
+        return None
+    return v if isinstance(v, str) else json.dumps(v)
+
+
+def _python_participants(text):
+    """The seven arrays of one race document, computed with Python's json."""
+    import json
+
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return (None,) * 7
+    people = doc.get("participants") if isinstance(doc, dict) else None
+    if not isinstance(people, list):
+        return (None,) * 7
+    names = [_scalar_text(p.get("name")) if isinstance(p, dict) else None for p in people]
+    splits = [_compact(p["splits"]) if isinstance(p, dict) and "splits" in p else None for p in people]
+    flat = [_compact(x) for p in people if isinstance(p, dict) and isinstance(p.get("splits"), list)
+            for x in p["splits"]]
+    return ([_compact(p) for p in people], names, names, splits, splits, flat, flat)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_json_jobs_match_python_json(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    docs = {r["doc_id"]: r["json"] for r in read_table(spark, folder, "race_json").collect()}
+    got = {r["doc_id"]: tuple(r)[1:] for r in races.json_participants(spark, folder).collect()}
+    assert got.keys() == docs.keys()
+    for doc_id, text in docs.items():
+        assert got[doc_id] == _python_participants(text), doc_id
+    import json
+
+    scalars = {r["doc_id"]: r for r in races.race_json_scalars(spark, folder).collect()}
+    nested = {r["doc_id"]: r for r in races.race_json_to_nested(spark, folder).collect()}
+    for doc_id, text in docs.items():
+        try:
+            doc = json.loads(text)
+        except ValueError:
+            assert scalars[doc_id]["race"] is None and doc_id not in nested
+            continue
+        people = doc.get("participants")
+        assert scalars[doc_id]["race"] == _scalar_text(doc.get("race"))
+        assert scalars[doc_id]["participants_json"] == (_compact(people) if "participants" in doc else None)
+        assert scalars[doc_id]["participant_count"] == (len(people) if isinstance(people, list) else None)
+        row = nested[doc_id]
+        if not isinstance(people, list):
+            assert row["participants"] is None
+            continue
+
+        def to_double(x):
+            try:
+                return None if x is None or isinstance(x, bool) else float(x)
+            except ValueError:
+                return None
+
+        want = [None if p is None else (p.get("name"), None if p.get("splits") is None
+                                        else [to_double(x) for x in p["splits"]]) for p in people]
+        assert [None if p is None else (p["name"], p["splits"]) for p in row["participants"]] == want
