@@ -294,3 +294,17 @@ def test_json_jobs_match_python_json(spark, scale):
         want = [None if p is None else (p.get("name"), None if p.get("splits") is None
                                         else [to_double(x) for x in p["splits"]]) for p in people]
         assert [None if p is None else (p["name"], p["splits"]) for p in row["participants"]] == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_race_json_text_matches_python_json(spark, scale):
+    import json
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    races_rows = read_table(spark, folder, "race_results").collect()
+    got = {r["race_id"]: r["json_"] for r in races.race_results_to_json(spark, folder).collect()}
+    for r in races_rows:
+        people = None if r["participants"] is None else [
+            None if p is None else {"name": p["name"], "splits": p["splits"]} for p in r["participants"]]
+        doc = {"race": r["race"], "held_on": r["held_on"].isoformat(), "participants": people}
+        assert got[r["race_id"]] == json.dumps(doc, indent=2, ensure_ascii=False)
