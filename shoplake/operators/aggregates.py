@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation for approximate distinct counts.  0.01 keeps
-# estimates within max(2, 4% of the exact count).
-DEFAULT_RSD = 0.01
-# Sketch precision: 2^15 registers.
+# Sketch precision for stored, mergeable sketches: 2^15 registers.
 DEFAULT_LG_CONFIG_K = 15
+# Sketch precision for one-off distinct estimates: 2^14 registers, a
+# relative standard error of about 0.8%, so estimates stay within
+# max(2, 4% of the exact count).  The sketch stores exact hash lists while a
+# group is small, so many small groups cost little memory.
+ESTIMATE_LG_CONFIG_K = 14
 
 
 def _col(c) -> Column:
@@ -30,18 +32,23 @@ def count_if(pred: Column) -> Column:
     return F.count_if(pred)
 
 
-def approx_distinct(x, rsd: float = DEFAULT_RSD) -> Column:
-    """``APPROX_COUNT_DISTINCT`` of non-NULL values (A3, A4), HyperLogLog++."""
-    return F.approx_count_distinct(_col(x), rsd)
+def approx_distinct(x, lg_config_k: int = ESTIMATE_LG_CONFIG_K) -> Column:
+    """``APPROX_COUNT_DISTINCT`` of non-NULL values (A3, A4).
+
+    An HLL sketch per group, merged across tasks and read once; values are
+    compared as text.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(_col(x)), lg_config_k))
 
 
 def sketch_input(x: Column) -> Column:
-    """Value to feed a distinct-count sketch.
+    """Value to feed a distinct-count sketch, as text.
 
     Spark's HLL sketch skips the empty string, so it is replaced by a
     one-character text (U+0000) that no identifier uses.
     """
-    return F.when(x == F.lit(""), F.lit("\u0000")).otherwise(x)
+    text = x.cast("string")
+    return F.when(text == F.lit(""), F.lit("\u0000")).otherwise(text)
 
 
 def hll_init(x, lg_config_k: int = DEFAULT_LG_CONFIG_K) -> Column:
