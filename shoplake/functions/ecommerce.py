@@ -35,8 +35,12 @@ def _col(c) -> Column:
 
 
 def is_page_hit(type_col="type") -> Column:
-    """True for hits whose type is exactly ``PAGE`` (P2); NULL type is not."""
-    return F.coalesce(_col(type_col) == F.lit("PAGE"), F.lit(False))
+    """Hits whose type is exactly ``PAGE`` (P2).
+
+    A plain comparison, so that as a filter it reaches the Parquet scan; a
+    NULL type gives NULL, which a filter drops and ``count_if`` skips.
+    """
+    return _col(type_col) == F.lit("PAGE")
 
 
 def category_leaf(c="v2ProductCategory") -> Column:

@@ -50,7 +50,8 @@ def test_unique_session_id(spark):
 
 
 def test_page_filter_is_exact(spark):
-    assert one(spark, is_page_hit(F.col("x")), rows=[("PAGE",), ("page",), (None,)]) == [True, False, False]
+    df = spark.createDataFrame([("PAGE",), ("page",), (None,), ("PAGE ",)], "x string")
+    assert [r[0] for r in df.where(is_page_hit(F.col("x"))).collect()] == ["PAGE"]
 
 
 def test_error_guard_message(spark):
