@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.schemas import conform
-from shoplake.session import new_run_dir, read_table
+from shoplake.session import new_run_dir, read_table, spread
 from shoplake.sources.avro import avro_read, avro_write
 from shoplake.sources.catalog import table_overwrite
 
@@ -26,14 +26,14 @@ def export_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole catalogue to Avro, integers as int and scores as float; the
     rows read back keep the narrow file types."""
     folder = new_run_dir(spark, "export_products")
-    avro_write(read_table(spark, tables_dir, "products"), folder, "products")
+    avro_write(spread(read_table(spark, tables_dir, "products")), folder, "products")
     return avro_read(spark, folder)
 
 
 def export_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole transactions table to Avro; the rows read back."""
     folder = new_run_dir(spark, "export_transactions")
-    return export_table(read_table(spark, tables_dir, "rev_transactions"), "rev_transactions", folder)
+    return export_table(spread(read_table(spark, tables_dir, "rev_transactions")), "rev_transactions", folder)
 
 
 def load_table(spark: SparkSession, folder: str, table: str, target: str, location: str) -> DataFrame:

@@ -23,7 +23,7 @@ from shoplake.operators.aggregates import approx_distinct, approx_top_count, top
 from shoplake.operators.joins import lookup_join
 from shoplake.operators.windows import with_position
 from shoplake.schemas import SESSION_RAW_SCHEMA, conform
-from shoplake.session import new_run_dir, read_table, table_path, unique_table_name
+from shoplake.session import new_run_dir, read_table, spread, table_path, unique_table_name
 from shoplake.sources.avro import avro_read, avro_write
 from shoplake.sources.catalog import table_create
 from shoplake.sources.tables import capped_page_hits, external_name, external_table
@@ -45,6 +45,10 @@ def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SESSIONS)
 
 
+def _spread_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(_hits(spark, tables_dir))
+
+
 def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PRODUCTS)
 
@@ -72,7 +76,7 @@ def build_clean_page_hits(hits: DataFrame) -> DataFrame:
 def export_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export cleaned PAGE hits to deflate Avro files; return the rows read back."""
     folder = new_run_dir(spark, "export_sessions")
-    avro_write(build_clean_page_hits(_hits(spark, tables_dir)), folder, SESSIONS)
+    avro_write(build_clean_page_hits(_spread_hits(spark, tables_dir)), folder, SESSIONS)
     return avro_read(spark, folder, SESSIONS)
 
 
@@ -121,7 +125,7 @@ def build_session_facts(hits: DataFrame, products: DataFrame) -> DataFrame:
 def session_facts(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Build the session fact table and save it as a new table (fails if it exists)."""
     name = table or unique_table_name("session_facts")
-    facts = build_session_facts(_hits(spark, tables_dir), _products(spark, tables_dir))
+    facts = build_session_facts(_spread_hits(spark, tables_dir), _products(spark, tables_dir))
     return table_create(facts, name, new_run_dir(spark, "session_facts"))
 
 
@@ -184,7 +188,7 @@ def build_hit_product_lookup(hits: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def hit_product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_hit_product_lookup(_hits(spark, tables_dir), _products(spark, tables_dir))
+    return build_hit_product_lookup(_spread_hits(spark, tables_dir), _products(spark, tables_dir))
 
 
 # ------------------------------------------------- distinct counts, top-k

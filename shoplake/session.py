@@ -67,3 +67,18 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read the Parquet table ``name`` from a folder of tables (S1)."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df):
+    """Spread a small input over all cores before CPU-heavy map-only work.
+
+    A scan yields one partition per file split; a small table in a single
+    Parquet row group is one task.  When a DataFrame has fewer partitions
+    than the cluster's default parallelism its rows are dealt round-robin
+    over that many partitions; a large input, which already has more
+    partitions than cores, is returned unchanged and costs no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
