@@ -38,17 +38,17 @@ def products_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_products_as_array(products: DataFrame) -> DataFrame:
-    """The whole catalogue as one sorted array of (SKU, name, stockLevel,
-    sentimentScore) structs, and its length (F6, ``ARRAY(subquery)``)."""
+    """The whole input as one sorted array of (SKU, name, stockLevel,
+    sentimentScore) structs, and its length (F6, ``ARRAY(subquery)``).
+
+    The result is a single value, so every row passes through one task:
+    use it only on inputs of a known small size.
+    """
     rows = F.struct("SKU", "name", "stockLevel", "sentimentScore")
     return products.agg(F.sort_array(F.collect_list(rows)).alias("catalogue")).select(
         "catalogue", F.array_size("catalogue").alias("product_count"))
 
 
-def products_as_array(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_products_as_array(read_table(spark, tables_dir, "products"))
-
-
 def build_revenue_by_day_channel(tx: DataFrame) -> DataFrame:
     """Per (date, channel): distinct transactions, product revenue, refunds."""
     return deliveries(tx).groupBy("date", "channelGrouping").agg(

@@ -18,7 +18,7 @@ BATCH_JOBS = {
                                 "exact_visitors_by_day", "visitor_activity", "session_summary", "session_page_paths",
                                 "session_minute_grid", "action_funnel_by_day", "hit_type_guard",
                                 "country_hit_ranking", "daily_hit_calendar"],
-    "shoplake.plans.catalogue": ["products_dedup", "products_as_array", "revenue_by_day_channel", "refunds_by_sku",
+    "shoplake.plans.catalogue": ["products_dedup", "revenue_by_day_channel", "refunds_by_sku",
                                  "transaction_summary", "purchase_rows_union", "sku_cogroup"],
     "shoplake.plans.sketches": ["block_transaction_counts", "daily_block_transactions_rollup",
                                 "block_transactions_flat"],
