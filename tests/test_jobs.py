@@ -308,3 +308,54 @@ def test_race_json_text_matches_python_json(spark, scale):
             None if p is None else {"name": p["name"], "splits": p["splits"]} for p in r["participants"]]
         doc = {"race": r["race"], "held_on": r["held_on"].isoformat(), "participants": people}
         assert got[r["race_id"]] == json.dumps(doc, indent=2, ensure_ascii=False)
+
+
+def test_sketch_interchange_round_trip(spark, sf001):
+    from shoplake.plans import sketches
+    from tests.compare import duck
+
+    rows = sketches.sketch_bytes_interchange(spark, sf001).collect()
+    _, exact = duck(sf001, "SELECT country, count(DISTINCT fullVisitorId), count(DISTINCT date) FROM all_sessions_raw "
+                           "GROUP BY country")
+    exact = {c: (n, d) for c, n, d in exact}
+    assert {r["country"] for r in rows} == set(exact)
+    for r in rows:
+        n, days = exact[r["country"]]
+        assert r["visitors_from_exchange"] == r["visitors_direct"]
+        assert abs(r["visitors_from_exchange"] - n) <= max(2, 0.04 * n) and r["sketches"] == days
+
+
+def test_city_hub_routes_agree_with_distances(spark, sf001):
+    from shoplake.plans import geography
+
+    routes = {r["city_id"]: r for r in geography.city_hub_routes(spark, sf001).collect()}
+    dist = {r["city_id"]: r for r in geography.city_distance_to_hub(spark, sf001).collect()}
+    points = {r["city_id"]: r for r in read_table(spark, sf001, "city_points").collect()}
+    assert routes.keys() == dist.keys() and routes
+    for cid, r in routes.items():
+        p, hub = points[cid], points[r["hub_city_id"]]
+        assert r["hub_city_id"] == dist[cid]["hub_city_id"] and r["metres"] == dist[cid]["metres"]
+        assert [tuple(x) for x in r["line"]] == [(p["lon"], p["lat"]), (hub["lon"], hub["lat"])]
+        closed = (p["lon"], p["lat"]) == (hub["lon"], hub["lat"])
+        assert r["boundary"] == ([] if closed else r["line"])
+        coords = r["line_wkt"][len("LINESTRING("):-1].split(", ")
+        assert [tuple(float(v) for v in c.split(" ")) for c in coords] == [tuple(x) for x in r["line"]]
+
+
+def test_staged_mart_matches_direct_aggregation(spark, sf0001):
+    from tests.compare import duck
+
+    got = {r["channelGrouping"]: r for r in incremental.staged_mart_transforms(spark, sf0001).collect()}
+    day = next(iter(got.values()))["day"]
+    _, want = duck(sf0001, f"""
+        WITH s AS (SELECT channelGrouping, count(*) AS hits, count(DISTINCT (fullVisitorId, visitId)) AS sessions
+                   FROM all_sessions_raw WHERE date = '{day}' GROUP BY 1),
+             t AS (SELECT channelGrouping, count(DISTINCT hits_transaction_transactionId) AS transactions,
+                          sum(hits_product_productRevenue) AS revenue
+                   FROM (SELECT DISTINCT channelGrouping, hits_transaction_transactionId, hits_product_productSKU,
+                                         hits_product_productRevenue FROM rev_transactions WHERE date = '{day}')
+                   GROUP BY 1)
+        SELECT s.channelGrouping, s.hits, s.sessions, coalesce(t.transactions, 0), coalesce(t.revenue, 0)
+        FROM s LEFT JOIN t ON s.channelGrouping = t.channelGrouping""")
+    assert {c: (r["hits"], r["sessions"], r["transactions"], r["revenue"]) for c, r in got.items()} == {
+        c: (h, s, t, int(v)) for c, h, s, t, v in want}
