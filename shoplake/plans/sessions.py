@@ -372,3 +372,38 @@ def build_daily_hit_calendar(hits: DataFrame) -> DataFrame:
 
 def daily_hit_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_daily_hit_calendar(_hits(spark, tables_dir))
+
+
+# Funnel steps by action code: product detail view, add to cart, check out,
+# completed purchase.
+FUNNEL_STEPS = [("detail", "2"), ("cart", "3"), ("checkout", "5"), ("purchase", "6")]
+
+
+def build_funnel_conversion(hits: DataFrame) -> DataFrame:
+    """Per day: sessions with hits that day, sessions reaching each funnel
+    step that day, and step-to-step conversion rates.
+
+    Hits are first reduced to one row per (day, session) with a flag per
+    step, so the per-day aggregation sees sessions, not hits.
+    """
+    keyed = with_session_id(hits).where(F.col("unique_session_id").isNotNull())
+    action = F.col("eCommerceAction_type")
+    per_session = keyed.groupBy("date", "unique_session_id").agg(
+        *[F.bool_or(F.coalesce(action == code, F.lit(False))).alias(step) for step, code in FUNNEL_STEPS])
+    per_day = per_session.groupBy("date").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count_if(F.col(step)).alias(f"{step}_sessions") for step, _ in FUNNEL_STEPS])
+
+    def rate(num, den):
+        return F.when(F.col(den) > 0, F.col(num) / F.col(den))
+
+    return per_day.select(
+        "date", "sessions", *[f"{step}_sessions" for step, _ in FUNNEL_STEPS],
+        rate("cart_sessions", "detail_sessions").alias("detail_to_cart"),
+        rate("checkout_sessions", "cart_sessions").alias("cart_to_checkout"),
+        rate("purchase_sessions", "checkout_sessions").alias("checkout_to_purchase"),
+        rate("purchase_sessions", "sessions").alias("session_conversion"))
+
+
+def funnel_conversion_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_funnel_conversion(_hits(spark, tables_dir))
