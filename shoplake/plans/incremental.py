@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,7 +169,7 @@ def incremental_load(spark: SparkSession, cfg: LoadConfig, run_date: str, delay_
     audit_rows = []
 
     def record(step, status, count=None, message=None):
-        audit_rows.append((load_id, run_id, step, status, count, message, datetime.utcnow()))
+        audit_rows.append((load_id, run_id, step, status, count, message, datetime.now(timezone.utc)))
 
     names = cfg.tables or {t: f"{cfg.job}_{t}" for t in [s[0] for s in cfg.staging] + [cfg.mart]}
     cfg.tables = names
