@@ -1,4 +1,4 @@
-"""Array and struct expressions (F5-F9)."""
+"""Array and struct expressions."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ def _col(c) -> Column:
 
 
 def make_struct(*cols, names: list[str] | None = None) -> Column:
-    """A struct of the given columns (F5).
+    """A struct of the given columns.
 
     Fields are named by ``names``; without names, fields take their column
     names, and positional (unnamed) fields are called ``_field_1``,
@@ -23,12 +23,12 @@ def make_struct(*cols, names: list[str] | None = None) -> Column:
 
 
 def array_concat(*arrays) -> Column:
-    """Concatenate arrays (F7); a NULL argument gives NULL."""
+    """Concatenate arrays; a NULL argument gives NULL."""
     return F.concat(*[_col(a) for a in arrays])
 
 
 def array_to_string(arr, sep: str, null_text: str | None = None) -> Column:
-    """Join elements with ``sep``, writing ``null_text`` for NULL elements (F8).
+    """Join elements with ``sep``, writing ``null_text`` for NULL elements.
 
     Without ``null_text`` NULL elements are skipped.
     """
@@ -38,7 +38,7 @@ def array_to_string(arr, sep: str, null_text: str | None = None) -> Column:
 
 
 def array_length(arr) -> Column:
-    """Number of elements, NULL elements included; NULL for a NULL array (F9)."""
+    """Number of elements, NULL elements included; NULL for a NULL array."""
     return F.array_size(_col(arr))
 
 

@@ -1,4 +1,4 @@
-"""Day arithmetic on ``yyyyMMdd`` text (F10-F12)."""
+"""Day arithmetic on ``yyyyMMdd`` text."""
 
 from __future__ import annotations
 
@@ -19,17 +19,17 @@ def parse_yyyymmdd(c) -> Column:
 
 
 def partition_date(run_date: Column, delay_days: int = 1) -> Column:
-    """Run date minus a delay, as ``yyyyMMdd`` partition text (F12)."""
+    """Run date minus a delay, as ``yyyyMMdd`` partition text."""
     return F.date_format(F.date_sub(run_date, delay_days), "yyyyMMdd")
 
 
 def day_start_text(day: Column) -> Column:
-    """A date as ``yyyy-MM-dd 00:00:00`` text (F12)."""
+    """A date as ``yyyy-MM-dd 00:00:00`` text."""
     return F.date_format(day, "yyyy-MM-dd 00:00:00")
 
 
 def generate_array(start: Column, end: Column, step: Column | None = None) -> Column:
-    """Integers from ``start`` towards ``end`` by ``step`` (default 1) (F10).
+    """Integers from ``start`` towards ``end`` by ``step`` (default 1).
 
     A step that points away from ``end`` gives an empty array instead of an
     error; a zero step is an error, as in ``sequence``.
@@ -42,7 +42,7 @@ def generate_array(start: Column, end: Column, step: Column | None = None) -> Co
 
 
 def generate_date_array(start: Column, end: Column, step_days: int = 1) -> Column:
-    """Every date from ``start`` to ``end`` inclusive (F11); empty when
+    """Every date from ``start`` to ``end`` inclusive; empty when
     ``end`` lies before ``start``."""
     start, end = _col(start), _col(end)
     seq = F.sequence(start, end, F.expr(f"INTERVAL {int(step_days)} DAY"))

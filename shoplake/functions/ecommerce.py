@@ -1,4 +1,4 @@
-"""Clean-up expressions for clickstream hits (P3-P7)."""
+"""Clean-up expressions for clickstream hits."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ def _col(c) -> Column:
 
 
 def is_page_hit(type_col="type") -> Column:
-    """Hits whose type is exactly ``PAGE`` (P2).
+    """Hits whose type is exactly ``PAGE``.
 
     A plain comparison, so that as a filter it reaches the Parquet scan; a
     NULL type gives NULL, which a filter drops and ``count_if`` skips.
@@ -44,7 +44,7 @@ def is_page_hit(type_col="type") -> Column:
 
 
 def category_leaf(c="v2ProductCategory") -> Column:
-    """Last ``/``-separated segment that holds a non-white-space character (P3).
+    """Last ``/``-separated segment that holds a non-white-space character.
 
     The segment is not trimmed.  A value with no such segment, and NULL, stay
     as they are: ``Home/Apparel/Men/`` gives ``Men``, ``A/ B /`` gives ``" B "``.
@@ -55,7 +55,7 @@ def category_leaf(c="v2ProductCategory") -> Column:
 
 
 def decode_action_type(c="eCommerceAction_type", on_unknown: str = "raise") -> Column:
-    """Replace action codes ``"0"``..``"8"`` by their labels (P4).
+    """Replace action codes ``"0"``..``"8"`` by their labels.
 
     Any other code, NULL included, fails the query (``on_unknown="raise"``) or
     becomes NULL (``on_unknown="null"``).
@@ -71,13 +71,13 @@ def decode_action_type(c="eCommerceAction_type", on_unknown: str = "raise") -> C
 
 
 def unique_session_id(visitor="fullVisitorId", visit="visitId") -> Column:
-    """``fullVisitorId-visitId`` (P5); NULL when either part is NULL."""
+    """``fullVisitorId-visitId``; NULL when either part is NULL."""
     return F.concat(_col(visitor), F.lit("-"), _col(visit).cast("string"))
 
 
 def classify_hit_type(c="type") -> Column:
     """Map a hit type to its class; NULL is ``missing``, and any other value
-    fails the query with ``Found unexpected value: <value>`` (P6, P7)."""
+    fails the query with ``Found unexpected value: <value>``."""
     c = _col(c)
     out = F.when(c.isNull(), F.lit("missing"))
     for value, label in HIT_CLASSES.items():
@@ -86,7 +86,7 @@ def classify_hit_type(c="type") -> Column:
 
 
 def error_guard(message: str, value: Column) -> Column:
-    """``ERROR(message || value)``: fails the query when evaluated (P7).
+    """``ERROR(message || value)``: fails the query when evaluated.
 
     Spark prunes unused columns, so a guard must sit inside a value the query
     actually uses (a grouping key, an aggregate input or an output column).

@@ -1,4 +1,4 @@
-"""Geography on plain structs (F17-F20).
+"""Geography on plain structs.
 
 A point is ``struct<lon:double, lat:double>``, longitude first; a line is an
 array of points.  Distances use the haversine formula on a sphere.
@@ -26,7 +26,7 @@ def is_usable_point(lon, lat) -> Column:
 
 
 def st_geogpoint(lon, lat) -> Column:
-    """A point from longitude and latitude (F17); latitude outside [-90, 90]
+    """A point from longitude and latitude; latitude outside [-90, 90]
     fails the query, a NULL coordinate gives NULL."""
     lon, lat = _col(lon), _col(lat)
     point = F.struct(lon.cast("double").alias("lon"), lat.cast("double").alias("lat"))
@@ -38,12 +38,12 @@ def st_geogpoint(lon, lat) -> Column:
 
 
 def st_makeline(a, b) -> Column:
-    """A line from two points (F18)."""
+    """A line from two points."""
     return F.array(_col(a), _col(b))
 
 
 def st_boundary(line) -> Column:
-    """End points of a line (F19); empty when the line is closed."""
+    """End points of a line; empty when the line is closed."""
     line = _col(line)
     first, last = F.element_at(line, 1), F.element_at(line, -1)
     closed = (first["lon"] == last["lon"]) & (first["lat"] == last["lat"])
@@ -51,7 +51,7 @@ def st_boundary(line) -> Column:
 
 
 def st_distance(a, b) -> Column:
-    """Great-circle distance in metres between two points (F20)."""
+    """Great-circle distance in metres between two points."""
     a, b = _col(a), _col(b)
     lat1, lat2 = F.radians(a["lat"]), F.radians(b["lat"])
     dlat = lat2 - lat1

@@ -1,4 +1,4 @@
-"""Aggregations (A1-A10): exact, approximate and sketch based.
+"""Aggregations: exact, approximate and sketch based.
 
 All of them aggregate partially on the map side before the shuffle, so a
 hot key costs one partial row per task, not its whole group in one task.
@@ -23,17 +23,17 @@ def _col(c) -> Column:
 
 
 def group_sum(df: DataFrame, keys: list, x, alias: str = "total") -> DataFrame:
-    """``SUM(x) GROUP BY keys`` (A1); NULL when every x of a group is NULL."""
+    """``SUM(x) GROUP BY keys``; NULL when every x of a group is NULL."""
     return df.groupBy(*keys).agg(F.sum(_col(x)).alias(alias))
 
 
 def count_if(pred: Column) -> Column:
-    """``COUNTIF``: the number of rows where ``pred`` is true (A2)."""
+    """``COUNTIF``: the number of rows where ``pred`` is true."""
     return F.count_if(pred)
 
 
 def approx_distinct(x, lg_config_k: int = ESTIMATE_LG_CONFIG_K) -> Column:
-    """``APPROX_COUNT_DISTINCT`` of non-NULL values (A3, A4).
+    """``APPROX_COUNT_DISTINCT`` of non-NULL values.
 
     An HLL sketch per group, merged across tasks and read once; values are
     compared as text.
@@ -52,12 +52,12 @@ def sketch_input(x: Column) -> Column:
 
 
 def hll_init(x, lg_config_k: int = DEFAULT_LG_CONFIG_K) -> Column:
-    """``HLL_COUNT.INIT``: a mergeable distinct-count sketch per group (A7)."""
+    """``HLL_COUNT.INIT``: a mergeable distinct-count sketch per group."""
     return F.hll_sketch_agg(sketch_input(_col(x)), lg_config_k)
 
 
 def hll_merge(sketch) -> Column:
-    """``HLL_COUNT.MERGE``: union a group's sketches and estimate (A8)."""
+    """``HLL_COUNT.MERGE``: union a group's sketches and estimate."""
     return F.hll_sketch_estimate(F.hll_union_agg(_col(sketch)))
 
 
@@ -73,7 +73,7 @@ def hll_estimate(sketch) -> Column:
 
 def top_k(df: DataFrame, value: str, k: int, weight: Column | None = None, weight_name: str = "count",
           out: str = "top") -> DataFrame:
-    """The ``k`` values with the largest total weight, exactly (A5 exact, A6).
+    """The ``k`` values with the largest total weight, exactly.
 
     Without ``weight`` each row weighs 1 (a frequency count).  NULL values
     and NULL weights are ignored.  Returns one row holding ``out``, an array
@@ -96,7 +96,7 @@ def top_k(df: DataFrame, value: str, k: int, weight: Column | None = None, weigh
 
 def approx_top_count(df: DataFrame, value: str, k: int, max_items_tracked: int = 10_000,
                      out: str = "top") -> DataFrame:
-    """``APPROX_TOP_COUNT`` with a mergeable frequent-items sketch (A5).
+    """``APPROX_TOP_COUNT`` with a mergeable frequent-items sketch.
 
     Memory per task is bounded by ``max_items_tracked``; counts are
     estimates whose error shrinks as ``max_items_tracked`` grows.  NULL is not
@@ -111,7 +111,7 @@ def approx_top_count(df: DataFrame, value: str, k: int, max_items_tracked: int =
 
 
 def array_agg(x, order_by: list) -> Column:
-    """``ARRAY_AGG(x ORDER BY ...)`` that keeps NULL values of ``x`` (A9).
+    """``ARRAY_AGG(x ORDER BY ...)`` that keeps NULL values of ``x``.
 
     ``collect_list`` drops NULLs, so each value rides in a struct with its
     sort keys; ``sort_array`` orders ascending with NULLs first.
@@ -122,7 +122,7 @@ def array_agg(x, order_by: list) -> Column:
 
 def array_concat_agg(arr, order_by: list) -> Column:
     """``ARRAY_CONCAT_AGG``: concatenate the arrays of a group in order,
-    skipping NULL arrays (A10)."""
+    skipping NULL arrays."""
     keyed = F.struct(*[_col(o).alias(f"_k{i}") for i, o in enumerate(order_by)], _col(arr).alias("_v"))
     parts = F.filter(F.transform(F.sort_array(F.collect_list(keyed)), lambda e: e["_v"]), lambda a: a.isNotNull())
     return F.flatten(parts)

@@ -1,4 +1,4 @@
-"""Joins and unnesting (J1-J5).
+"""Joins and unnesting.
 
 Join strategy is left to Catalyst and adaptive execution: a side that is
 small at run time is broadcast (its size is measured, not assumed), a large
@@ -14,7 +14,7 @@ from shoplake.operators.aggregates import first_row_by
 
 
 def left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """SQL left equi-join (J1): duplicate right keys multiply left rows,
+    """SQL left equi-join: duplicate right keys multiply left rows,
     NULL keys never match, unmatched left rows get NULL right columns."""
     return left.join(right, left[left_key] == right[right_key], "left")
 
@@ -27,7 +27,7 @@ def lookup_join(
     order_by: list[str],
     matched_col: str = "matched",
 ) -> DataFrame:
-    """Exactly one row per left row, merged with the first right match (J2).
+    """Exactly one row per left row, merged with the first right match.
 
     The right side is first reduced to one row per key, the first by
     ``order_by`` (ascending, NULLs first), with a partial aggregation, so a
@@ -53,7 +53,7 @@ def lookup_join(
 
 
 def cogroup(inputs: dict[str, DataFrame], key: str, values: dict[str, Column]) -> DataFrame:
-    """Per key, one array from each input (J3); an input without the key
+    """Per key, one array from each input; an input without the key
     gives an empty array, never NULL.
 
     ``values[name]`` is the array aggregate for input ``name`` (for example
@@ -74,7 +74,7 @@ def cogroup(inputs: dict[str, DataFrame], key: str, values: dict[str, Column]) -
 
 
 def unnest(df: DataFrame, array_col: str, alias: str, position: str | None = None, keep: list[str] | None = None) -> DataFrame:
-    """One row per array element, parent columns repeated (J4).
+    """One row per array element, parent columns repeated.
 
     NULL and empty arrays give no row.  With ``position`` the element's
     1-based position is added.
@@ -88,7 +88,7 @@ def unnest(df: DataFrame, array_col: str, alias: str, position: str | None = Non
 
 def unnest_nested(df: DataFrame, outer: str, inner_field: str, outer_alias: str, inner_alias: str,
                   outer_pos: str | None = None, inner_pos: str | None = None) -> DataFrame:
-    """Two chained unnests (J5): the outer array, then an array field of each
+    """Two chained unnests: the outer array, then an array field of each
     outer element."""
     first = unnest(df, outer, outer_alias, outer_pos)
     first = first.withColumn("_inner", F.col(outer_alias)[inner_field])

@@ -1,4 +1,4 @@
-"""Window operators (W1, O1)."""
+"""Window operators."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def running_array_agg(x, order_by: Column, partition_by: list) -> Column:
-    """``ARRAY_AGG(x) OVER (PARTITION BY p ORDER BY o)`` (W1).
+    """``ARRAY_AGG(x) OVER (PARTITION BY p ORDER BY o)``.
 
     The default RANGE frame runs from the partition start to the current
     row and its peers, so equal sort keys see each other.  Output is
@@ -19,7 +19,7 @@ def running_array_agg(x, order_by: Column, partition_by: list) -> Column:
 
 
 def with_position(df: DataFrame, order_by: list[Column], name: str = "position") -> DataFrame:
-    """Add a 1-based gap-free position by ``order_by`` (O1).
+    """Add a 1-based gap-free position by ``order_by``.
 
     A single window over the whole input: use it on aggregated rows (one
     per group), never on raw rows.

@@ -39,7 +39,7 @@ def products_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_products_as_array(products: DataFrame) -> DataFrame:
     """The whole input as one sorted array of (SKU, name, stockLevel,
-    sentimentScore) structs, and its length (F6, ``ARRAY(subquery)``).
+    sentimentScore) structs, and its length (``ARRAY(subquery)``).
 
     The result is a single value, so every row passes through one task:
     use it only on inputs of a known small size.
@@ -94,7 +94,7 @@ def transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_purchase_rows_union(hits: DataFrame, tx: DataFrame) -> DataFrame:
-    """Purchased lines from hits and from transactions in one shape (U1)."""
+    """Purchased lines from hits and from transactions in one shape."""
     from_hits = hits.where((F.col("eCommerceAction_type") == "6") & F.col("transactionId").isNotNull()).select(
         F.lit("sessions").alias("source"), "transactionId", "date", "productSKU", "productQuantity",
         "productRevenue")
@@ -112,7 +112,7 @@ def purchase_rows_union(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_sku_cogroup(products: DataFrame, tx: DataFrame) -> DataFrame:
-    """Per SKU: its catalogue rows and its distinct transaction ids (J3)."""
+    """Per SKU: its catalogue rows and its distinct transaction ids."""
     prod = products.select(F.col("SKU"), F.struct("name", "stockLevel", "sentimentScore").alias("row"))
     ids = tx.select(F.col("hits_product_productSKU").alias("SKU"),
                     F.col("hits_transaction_transactionId").alias("tid"))

@@ -1,4 +1,4 @@
-"""Distances between shop cities (F17-F20).
+"""Distances between shop cities.
 
 City points are a reference table; hits are aggregated per (country, city)
 before they meet it, so the join sees one row per city, never one per hit.

@@ -1,4 +1,4 @@
-"""Gated, repeatable daily loads into day-partitioned marts (I1-I6, X8).
+"""Gated, repeatable daily loads into day-partitioned marts.
 
 One load day ``D`` (``yyyyMMdd``) is processed as: check that the upstream
 tables hold rows for ``D``; clear the mart's partition ``D``; run the
@@ -47,7 +47,7 @@ def load_day(run_date: str, delay_days: int = 1) -> str:
 
 def build_day_partition_labels(hits: DataFrame, delay_days: int = 1) -> DataFrame:
     """For every parseable date of the hits taken as a run date: the load
-    day's partition text and its ``yyyy-MM-dd 00:00:00`` start (F12)."""
+    day's partition text and its ``yyyy-MM-dd 00:00:00`` start."""
     runs = hits.select(F.col("date").alias("run_date")).distinct()
     parsed = runs.select("run_date", parse_yyyymmdd("run_date").alias("_d")).where(F.col("_d").isNotNull())
     return parsed.select(
@@ -64,7 +64,7 @@ def day_partition_label(spark: SparkSession, tables_dir: str, delay_days: int =
 
 
 def readiness(tables: dict[str, DataFrame], day: str, day_col: str = "date") -> DataFrame:
-    """``(table_name, day, row_count, ready)`` for each table (I1, I4).
+    """``(table_name, day, row_count, ready)`` for each table.
 
     Each count filters on the day column with a literal, which reaches the
     Parquet scan as a pushed filter (and prunes partitions of partitioned
@@ -158,7 +158,7 @@ def _audit(spark: SparkSession, location: str, rows: list) -> None:
 
 def incremental_load(spark: SparkSession, cfg: LoadConfig, run_date: str, delay_days: int = 1,
                      run_id: str | None = None) -> dict:
-    """Run one day's gated load (X8) and return ``{day, load_id, run_id, status, tables}``.
+    """Run one day's gated load and return ``{day, load_id, run_id, status, tables}``.
 
     ``tables`` maps logical table names to the catalog tables used.  An audit
     row per step goes to ``<location>/audit`` in a ``finally`` block.

@@ -1,4 +1,4 @@
-"""Moving tables to and from Avro interchange files (X1-X5).
+"""Moving tables to and from Avro interchange files.
 
 An export holds rows to the table's declared record and writes deflate
 Avro files into one folder; a load reads every file of a folder, holds the

@@ -1,4 +1,4 @@
-"""Mergeable distinct-count sketches: build, store, roll up (A7, A8, X10).
+"""Mergeable distinct-count sketches: build, store, roll up.
 
 A sketch per fine-grained group is stored once; coarser counts merge the
 stored sketches and never reread the raw rows.  Sketches are Spark's HLL

@@ -1,4 +1,4 @@
-"""Declared record schemas of the shop tables and the conform step (S8).
+"""Declared record schemas of the shop tables and the conform step.
 
 Each table is declared once, as an ordered list of (field, table type, file
 type).  The Spark schemas of the table and of its Avro file, and the Avro
@@ -84,7 +84,7 @@ SESSIONS = Record(
 
 # The product catalogue: integers are 32-bit and scores 32-bit floats in the
 # file, widened to 64 bits in the table.  ``orderedQuantiy`` is the source's
-# own spelling and part of the data contract.
+# own spelling and part of the file format.
 PRODUCTS = Record(
     table="products",
     record="product",
@@ -141,7 +141,7 @@ def fit(value: Column, data_type: T.DataType, field: str) -> Column:
 
 
 def conform(df: DataFrame, table: str, form: str = "table") -> DataFrame:
-    """Hold ``df`` to the declared schema of ``table`` (S8).
+    """Hold ``df`` to the declared schema of ``table``.
 
     Output columns are the declared fields in declared order, matched to input
     columns ignoring case.  A missing field is NULL, extra input columns are

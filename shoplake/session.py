@@ -65,7 +65,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
-    """Read the Parquet table ``name`` from a folder of tables (S1)."""
+    """Read the Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -1,4 +1,4 @@
-"""Avro interchange files (S4, S5).
+"""Avro interchange files.
 
 The built-in Avro data source is addressed by its class name, which works
 whether or not the short name ``avro`` is registered.
@@ -14,9 +14,9 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def avro_write(df: DataFrame, folder: str, table: str, compression: str = "deflate") -> None:
-    """Write ``df`` as compressed Avro files into ``folder`` (S5).
+    """Write ``df`` as compressed Avro files into ``folder``.
 
-    Rows are first held to the table's declared file schema (S8), then
+    Rows are first held to the table's declared file schema, then
     written under its Avro record (name, namespace, ``[type, "null"]``
     unions).  The write is map-only: one file per task, no shuffle.
     """
@@ -29,7 +29,7 @@ def avro_write(df: DataFrame, folder: str, table: str, compression: str = "defla
 
 
 def avro_read(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Read every Avro file in ``folder`` (S4).
+    """Read every Avro file in ``folder``.
 
     With ``table`` the file schema is declared (no inference pass over the
     files) and rows are widened to the table schema.

@@ -1,4 +1,4 @@
-"""Catalog tables: replace, create, and day partitions (S6, S7, I2, I3, I5).
+"""Catalog tables: replace, create, and day partitions.
 
 Tables are Parquet tables with explicit locations, so the same code runs
 against shared storage on a cluster and a local folder in tests.
@@ -14,13 +14,13 @@ _DAY = re.compile(r"^[0-9]{8}$")
 
 
 def table_overwrite(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Create ``name`` if needed and replace all of its rows (S6)."""
+    """Create ``name`` if needed and replace all of its rows."""
     df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
 def table_create(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
-    """Save ``df`` as a new table; fail if the table already exists (S7)."""
+    """Save ``df`` as a new table; fail if the table already exists."""
     writer = df.write.mode("errorifexists").format("parquet")
     if location:
         writer = writer.option("path", location)
@@ -45,12 +45,12 @@ def create_day_table(spark: SparkSession, name: str, schema_ddl: str, location:
 
 
 def drop_day(spark: SparkSession, name: str, day: str, partition_col: str = "day") -> None:
-    """Remove one day's partition if present (I2)."""
+    """Remove one day's partition if present."""
     spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition_col} = '{check_day(day)}')")
 
 
 def overwrite_day(spark: SparkSession, df: DataFrame, name: str, day: str, partition_col: str = "day") -> None:
-    """Replace exactly one day's partition with ``df`` (I3, I5).
+    """Replace exactly one day's partition with ``df``.
 
     A static partition spec clears the day even when ``df`` is empty, which
     a dynamic overwrite would not.  ``df`` holds the table's data columns.

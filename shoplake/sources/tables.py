@@ -1,4 +1,4 @@
-"""Tables read by name or path (S1-S3, S9-S11)."""
+"""Tables read by name or path."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from shoplake.functions.ecommerce import is_page_hit
 
 
 def query_source(df: DataFrame, cap: int | None = 5_000_000) -> DataFrame:
-    """An extract of at most ``cap`` rows in no set order (S2, O2).
+    """An extract of at most ``cap`` rows in no set order.
 
     ``None`` reads everything.  A cap is a global limit: Spark gathers the
     first ``cap`` rows into one partition, so keep caps modest at scale.
@@ -27,7 +27,7 @@ def capped_page_hits(hits: DataFrame, cap: int | None = 5_000_000) -> DataFrame:
 
 def external_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
                    fmt: str = "parquet", **options) -> DataFrame:
-    """Define ``name`` as an external table over files at ``path`` (S3).
+    """Define ``name`` as an external table over files at ``path``.
 
     The schema is declared, so nothing is inferred and nothing is copied
     into managed storage; dropping the table leaves the files alone.  An
@@ -44,7 +44,7 @@ def external_name(prefix: str, path: str) -> str:
 
 
 def sql_over_views(spark: SparkSession, sql: str, views: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
-    """Register DataFrames as temporary views and run ``sql`` over them (S11).
+    """Register DataFrames as temporary views and run ``sql`` over them.
 
     ``args`` binds named parameters (``:name``) in the query text.
     """
@@ -54,7 +54,7 @@ def sql_over_views(spark: SparkSession, sql: str, views: dict[str, DataFrame], a
 
 
 def csv_lines(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Raw text lines of delimited files, one string column ``line`` (S10).
+    """Raw text lines of delimited files, one string column ``line``.
 
     The header line is skipped, blank lines are dropped and a trailing
     carriage return is removed by the reader.  Fields are not split.

@@ -1,5 +1,5 @@
-"""Column functions on small rows built here, including the goldens the
-original SQL examples record next to their queries."""
+"""Column functions on small rows built here, including known answers for
+small literal inputs."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ def test_page_filter_is_exact(spark):
 
 
 def test_error_guard_message(spark):
-    # The three literal rows of the original DEBUG example; 'baz' is unexpected.
+    # Three literal rows; 'baz' is outside the accepted set.
     df = spark.createDataFrame([("foo",), ("bar",), ("baz",)], "x string")
     guarded = F.when(F.col("x").isin("foo", "bar"), F.upper("x")).otherwise(error_guard("Found unexpected value: ", F.col("x")))
     with pytest.raises(Exception, match="Found unexpected value: baz"):
@@ -66,7 +66,7 @@ def test_error_guard_message(spark):
 
 
 def test_running_array_text_golden(spark):
-    # '45 98 12 23 50' split on a space, as in the ARRAY_AGG example.
+    # '45 98 12 23 50' split on a space: running arrays of text values.
     from shoplake.operators.windows import running_array_agg
 
     df = spark.createDataFrame([("45 98 12 23 50",)], "s string").select(F.explode(split_literal("s", " ")).alias("x"))

@@ -213,7 +213,7 @@ def test_race_results_to_json_layout(spark):
 
 
 def test_participant_total_golden(spark):
-    # The 800M race recorded with the nested SUM example.
+    # An 800M race with known lap splits and totals.
     runners = [("Rudisha", [23.4, 26.3, 26.4, 26.1]), ("Makhloufi", [24.5, 25.4, 26.6, 26.1]),
                ("Murphy", [23.9, 26.0, 27.0, 26.0]), ("Bosse", [23.6, 26.2, 26.5, 27.1]),
                ("Rotich", [24.7, 25.6, 26.9, 26.4]), ("Lewandowski", [25.0, 25.7, 26.3, 27.2]),
