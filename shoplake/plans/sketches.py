@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shoplake.functions.ecommerce import utc_date
 from shoplake.operators.aggregates import hll_estimate, hll_init, hll_merge
 from shoplake.operators.joins import unnest
-from shoplake.session import new_run_dir, read_table
+from shoplake.session import new_run_dir, read_table, unique_table_name
+from shoplake.sources.catalog import table_create
 from shoplake.sources.avro import AVRO_FORMAT
 
 
@@ -25,11 +26,13 @@ def build_day_country_sketches(hits: DataFrame) -> DataFrame:
     return hits.groupBy("date", "country").agg(hll_init("fullVisitorId").alias("sketch"))
 
 
-def store_daily_visitor_sketches(spark: SparkSession, tables_dir: str, location: str) -> str:
-    """Build the day sketches from the hits and store them as a Parquet table
-    keyed by (date, country) at ``location``; returns ``location``."""
+def store_daily_visitor_sketches(spark: SparkSession, tables_dir: str, location: str,
+                                 table: str | None = None) -> str:
+    """Build the day sketches from the hits and save them as a new Parquet
+    table keyed by (date, country) whose files live at ``location``;
+    returns ``location``, where later roll-ups read them."""
     sketches = build_day_country_sketches(read_table(spark, tables_dir, "all_sessions_raw"))
-    sketches.write.mode("errorifexists").parquet(location)
+    table_create(sketches, table or unique_table_name("day_visitor_sketches"), location)
     return location
 
 
