@@ -407,3 +407,24 @@ def build_funnel_conversion(hits: DataFrame) -> DataFrame:
 
 def funnel_conversion_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_funnel_conversion(_hits(spark, tables_dir))
+
+
+def build_category_revenue(hits: DataFrame) -> DataFrame:
+    """Per (date, category leaf) of completed-purchase hits: product revenue,
+    units and distinct purchasing sessions.
+
+    Hits are reduced per (date, category, session) before the per-day
+    aggregation, so a busy category ships one row per session.
+    """
+    purchases = with_session_id(hits.where(F.col("eCommerceAction_type") == "6")).select(
+        "date", category_leaf().alias("v2ProductCategory"), "unique_session_id", "productRevenue", "productQuantity")
+    per_session = purchases.groupBy("date", "v2ProductCategory", "unique_session_id").agg(
+        F.sum("productRevenue").alias("revenue"), F.sum("productQuantity").alias("units"))
+    return per_session.groupBy("date", "v2ProductCategory").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0).cast("bigint")).alias("revenue"),
+        F.coalesce(F.sum("units"), F.lit(0).cast("bigint")).alias("units"),
+        F.count("unique_session_id").alias("sessions"))
+
+
+def category_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_category_revenue(_hits(spark, tables_dir))
