@@ -271,15 +271,21 @@ def visitor_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_session_summary(hits: DataFrame) -> DataFrame:
-    """One row per session: hits, PAGE hits, SKUs, purchase flag, revenue, days."""
+    """One row per session: hits, PAGE hits, SKUs, purchase flag, revenue, days.
+
+    The two distinct counts are sizes of sets that are bounded per session
+    whatever its number of hits (by the catalogue and by the calendar), and
+    the sets are deduplicated per task before the shuffle; one aggregation
+    replaces the expand-and-regroup plan of two distinct aggregates.
+    """
     keyed = with_session_id(hits).where(F.col("unique_session_id").isNotNull())
     return keyed.groupBy("unique_session_id", "fullVisitorId", "visitId").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(is_page_hit()).alias("page_hits"),
-        F.countDistinct("productSKU").alias("skus"),
+        F.array_size(F.collect_set("productSKU")).cast("bigint").alias("skus"),
         F.bool_or(F.coalesce(F.col("eCommerceAction_type") == "6", F.lit(False))).alias("purchased"),
         F.max("totalTransactionRevenue").alias("revenue"),
-        F.countDistinct("date").alias("dates"))
+        F.array_size(F.collect_set("date")).cast("bigint").alias("dates"))
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
