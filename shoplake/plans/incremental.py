@@ -130,7 +130,11 @@ class LoadConfig:
     ``(spark, load_id, day, run_id)`` and returns the day's rows for its
     table (a DataFrame function or a parameterised SQL text via
     :func:`sql_step`).  ``final`` is the last step, loading ``mart``.
-    ``schemas`` gives each table's data columns as DDL.
+    ``schemas`` gives each table's data columns as DDL.  ``upstream_sql``
+    and ``staged_sql``, when given, replace the per-table counts of the two
+    readiness checks with the caller's query (named parameter ``:day``,
+    columns ``table_name`` and ``row_count``).  ``clear`` names further
+    tables whose day partition is removed together with the mart's.
     """
 
     job: str
@@ -143,6 +147,48 @@ class LoadConfig:
     expected_upstream: int | None = None
     expected_staged: int | None = None
     tables: dict = field(default_factory=dict)
+    upstream_sql: str | None = None
+    staged_sql: str | None = None
+    clear: list = field(default_factory=list)
+
+
+def sql_readiness(spark: SparkSession, sql: str, day: str) -> DataFrame:
+    """A readiness report from the caller's query over ``:day``."""
+    counts = spark.sql(sql, args={"day": check_day(day)})
+    return counts.select(F.col("table_name").cast("string"), F.lit(day).alias("day"),
+                         F.col("row_count").cast("bigint"), (F.col("row_count") > 0).alias("ready"))
+
+
+def config_from_mapping(mapping: dict, *, job: str, location: str, schemas: dict, upstream: dict,
+                        tables: dict | None = None) -> tuple[LoadConfig, int]:
+    """A load config from a mapping in the scheduler's key names, and its day delay.
+
+    Keys: ``day_partition_delay_factor`` (days before the run date, default
+    1); ``list_dm_tables`` (tables whose day partition is removed first);
+    ``list_of_initial_load_sproc`` (ordered ``{"table", "sql"}`` staging
+    steps); ``final_load_sproc`` (``{"table", "sql"}``, loading the mart);
+    ``hadoop_sql`` and ``count_of_input_hadoop_tables`` (upstream readiness
+    query and expected ready count); ``dm_sql`` and ``count_of_input_dm_tables``
+    (the same for the staged tables).  Step SQL takes ``:load_id``, ``:day``
+    and ``:run_id``.
+    """
+    final = mapping["final_load_sproc"]
+    cfg = LoadConfig(
+        job=job,
+        upstream=upstream,
+        staging=[(s["table"], sql_step(s["sql"])) for s in mapping.get("list_of_initial_load_sproc", [])],
+        final=sql_step(final["sql"]),
+        mart=final["table"],
+        schemas=schemas,
+        location=location,
+        expected_upstream=mapping.get("count_of_input_hadoop_tables"),
+        expected_staged=mapping.get("count_of_input_dm_tables"),
+        tables=dict(tables or {}),
+        upstream_sql=mapping.get("hadoop_sql"),
+        staged_sql=mapping.get("dm_sql"),
+        clear=[t for t in mapping.get("list_dm_tables", []) if t != final["table"]],
+    )
+    return cfg, int(mapping.get("day_partition_delay_factor", 1))
 
 
 def sql_step(text: str) -> Callable:
@@ -178,21 +224,24 @@ def incremental_load(spark: SparkSession, cfg: LoadConfig, run_date: str, delay_
         for logical, catalog_name in names.items():
             create_day_table(spark, catalog_name, cfg.schemas[logical], f"{cfg.location}/{logical}")
         expected = cfg.expected_upstream if cfg.expected_upstream is not None else len(cfg.upstream)
+        report = sql_readiness(spark, cfg.upstream_sql, day) if cfg.upstream_sql else readiness(cfg.upstream, day)
         try:
-            rows = check_ready(readiness(cfg.upstream, day), expected)
+            rows = check_ready(report, expected)
             record("input_readiness", "SUCCESS", sum(r["row_count"] for r in rows))
         except LoadGateError as exc:
             record("input_readiness", "FAILED", None, str(exc))
             raise
-        drop_day(spark, names[cfg.mart], day)
+        for table in [cfg.mart] + list(cfg.clear):
+            drop_day(spark, names.get(table, table), day)
         record("partition_remove", "SUCCESS")
         for logical, step in cfg.staging:
             overwrite_day(spark, step(spark, load_id, day, run_id), names[logical], day)
             record(f"stage:{logical}", "SUCCESS")
         staged = {logical: spark.table(names[logical]) for logical, _ in cfg.staging}
         expected = cfg.expected_staged if cfg.expected_staged is not None else len(staged)
+        report = sql_readiness(spark, cfg.staged_sql, day) if cfg.staged_sql else readiness(staged, day, day_col="day")
         try:
-            rows = check_ready(readiness(staged, day, day_col="day"), expected)
+            rows = check_ready(report, expected)
             record("mart_readiness", "SUCCESS", sum(r["row_count"] for r in rows))
         except LoadGateError as exc:
             record("mart_readiness", "FAILED", None, str(exc))
