@@ -144,9 +144,8 @@ def first_row_by(df: DataFrame, keys: list[str], order_by: list[str], count_col:
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     grouped = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col("_first")[f"_{i}"].alias(c) for i, c in enumerate(carried)]
+    fields = {c: F.col("_first")[f"_{i}"].alias(c) for i, c in enumerate(carried)}
+    cols = [F.col(f"`{c}`") if c in keys else fields[c] for c in df.columns]
     if count_col:
         cols.append(F.col(count_col))
-    ordered = [c for c in df.columns]
-    out = grouped.select(cols)
-    return out.select(*ordered, *([count_col] if count_col else []))
+    return grouped.select(cols)
