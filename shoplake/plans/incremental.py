@@ -239,13 +239,17 @@ def incremental_load(spark: SparkSession, cfg: LoadConfig, run_date: str, delay_
             record(f"stage:{logical}", "SUCCESS")
         staged = {logical: spark.table(names[logical]) for logical, _ in cfg.staging}
         expected = cfg.expected_staged if cfg.expected_staged is not None else len(staged)
-        report = sql_readiness(spark, cfg.staged_sql, day) if cfg.staged_sql else readiness(staged, day, day_col="day")
-        try:
-            rows = check_ready(report, expected)
-            record("mart_readiness", "SUCCESS", sum(r["row_count"] for r in rows))
-        except LoadGateError as exc:
-            record("mart_readiness", "FAILED", None, str(exc))
-            raise
+        if staged or cfg.staged_sql:
+            report = (sql_readiness(spark, cfg.staged_sql, day) if cfg.staged_sql
+                      else readiness(staged, day, day_col="day"))
+            try:
+                rows = check_ready(report, expected)
+                record("mart_readiness", "SUCCESS", sum(r["row_count"] for r in rows))
+            except LoadGateError as exc:
+                record("mart_readiness", "FAILED", None, str(exc))
+                raise
+        else:
+            record("mart_readiness", "SKIPPED", 0, "no staging steps")
         overwrite_day(spark, cfg.final(spark, load_id, day, run_id), names[cfg.mart], day)
         record("final_load", "SUCCESS")
         status = "SUCCESS"

@@ -396,3 +396,19 @@ def test_load_from_scheduler_mapping(spark, sf0001):
     assert {r["load_id"] for r in spark.table(mart).collect()} == {f"t_mapped_{run_date}"}
     with pytest.raises(incremental.LoadGateError):
         incremental.incremental_load(spark, cfg, "19990103", delay)
+
+
+def test_load_with_no_staging_steps(spark, sf0001):
+    hits = _hits_for(spark, sf0001)
+    view = unique_table_name("t_hits")
+    hits.createOrReplaceTempView(view)
+    suffix = unique_table_name("n")
+    cfg = incremental.LoadConfig(
+        job="t_direct", upstream={"hits": hits}, staging=[],
+        final=incremental.sql_step(f"SELECT fullVisitorId FROM {view} WHERE date = :day"),
+        mart="m", schemas={"m": "fullVisitorId string"}, location=new_run_dir(spark, "t_direct"),
+        tables={"m": f"t_direct_{suffix}"})
+    day = incremental.latest_day(hits)
+    run_date = (dt.datetime.strptime(day, "%Y%m%d") + dt.timedelta(days=1)).strftime("%Y%m%d")
+    assert incremental.incremental_load(spark, cfg, run_date)["status"] == "SUCCESS"
+    assert spark.table(cfg.tables["m"]).count() == hits.where(F.col("date") == day).count()
