@@ -56,3 +56,16 @@ def test_spread_only_touches_small_inputs(spark):
     narrow = spark.range(0, 1000, numPartitions=1)
     spread_out = spread(narrow)
     assert spread_out.rdd.getNumPartitions() == target and spread_out.count() == 1000
+
+
+def test_command_line_runner(spark, sf0001):
+    import pytest
+
+    from shoplake.__main__ import main, resolve
+
+    out = new_run_dir(spark, "t_cli")
+    main(["plans.catalogue.products_dedup", sf0001, out])
+    assert spark.read.parquet(out).count() == spark.read.parquet(os.path.join(sf0001, "products.parquet")) \
+        .select("SKU").distinct().count()
+    with pytest.raises(SystemExit):
+        resolve("plans.catalogue.no_such_job")
