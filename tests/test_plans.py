@@ -75,3 +75,14 @@ def test_first_row_per_key_aggregates_partially(spark, sf0001):
     text = plan_text(catalogue.products_dedup(spark, sf0001))
     assert "Window" not in text and text.count("Aggregate") >= 2
 
+
+
+def test_day_filter_prunes_partitions(spark, sf0001):
+    from shoplake.session import new_run_dir, unique_table_name
+
+    name = unique_table_name("t_days_plan")
+    incremental.backfill_by_day(spark, read_table(spark, sf0001, "all_sessions_raw"), name,
+                                new_run_dir(spark, "t_days_plan"))
+    report = incremental.readiness({name: spark.table(name)}, "20230105", day_col="day")
+    text = plan_text(report)
+    assert "PartitionFilters: [isnotnull(day" in text and "(day#" in text and "= 20230105)]" in text
