@@ -71,6 +71,8 @@ def overwrite_present_days(df: DataFrame, name: str, partition_col: str = "day")
     tasks, and packs small days together, so files stay evenly sized.
     """
     spark = df.sparkSession
+    # An insert into a catalog table takes the overwrite mode from the
+    # session, not from a writer option, so it is set for this write only.
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
