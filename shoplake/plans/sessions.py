@@ -434,3 +434,50 @@ def build_category_revenue(hits: DataFrame) -> DataFrame:
 
 def category_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_category_revenue(_hits(spark, tables_dir))
+
+
+def build_landing_pages(hits: DataFrame) -> DataFrame:
+    """Per day and landing page: sessions that started there and how many bounced.
+
+    A session's landing page is the path of its first PAGE hit by time (ties
+    by path, NULL first), and its day that hit's date; a session bounces
+    when it has exactly one PAGE hit.  The first hit is the minimum of a
+    struct, aggregated partially, so a long session never sorts its hits.
+    """
+    page = with_session_id(hits.where(is_page_hit())).where(F.col("unique_session_id").isNotNull())
+    per_session = page.groupBy("unique_session_id").agg(
+        F.min(F.struct("time", "pagePathLevel1", "date")).alias("first"),
+        F.count(F.lit(1)).alias("page_hits"))
+    landed = per_session.select(
+        F.col("first")["date"].alias("date"), F.col("first")["pagePathLevel1"].alias("landing_page"), "page_hits")
+    return landed.groupBy("date", "landing_page").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("page_hits") == 1).alias("bounces")).withColumn(
+        "bounce_rate", F.col("bounces") / F.col("sessions"))
+
+
+def session_landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_landing_pages(_hits(spark, tables_dir))
+
+
+def build_sku_view_to_purchase(hits: DataFrame) -> DataFrame:
+    """Per SKU: sessions with a product detail view of it, sessions that
+    bought it, and the share of viewing sessions that bought it.
+
+    Hits are first reduced to one row per (SKU, session) with two flags, so
+    a popular SKU's hits are combined per task before the shuffle.
+    """
+    keyed = with_session_id(hits).where(F.col("unique_session_id").isNotNull() & F.col("productSKU").isNotNull())
+    action = F.col("eCommerceAction_type")
+    per_session = keyed.groupBy("productSKU", "unique_session_id").agg(
+        F.bool_or(action == "2").alias("viewed"), F.bool_or(action == "6").alias("bought"))
+    per_sku = per_session.groupBy("productSKU").agg(
+        F.count_if("viewed").alias("view_sessions"),
+        F.count_if("bought").alias("purchase_sessions"),
+        F.count_if(F.col("viewed") & F.col("bought")).alias("viewed_and_bought"))
+    return per_sku.withColumn("view_to_purchase", F.when(
+        F.col("view_sessions") > 0, F.col("viewed_and_bought") / F.col("view_sessions")))
+
+
+def sku_view_to_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_sku_view_to_purchase(_hits(spark, tables_dir))
