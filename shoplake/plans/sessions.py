@@ -22,6 +22,7 @@ from shoplake.functions.ecommerce import (
 from shoplake.operators.aggregates import approx_distinct, approx_top_count, top_k
 from shoplake.operators.joins import lookup_join
 from shoplake.operators.windows import with_position
+from shoplake.plans.catalogue import PRODUCT_ORDER
 from shoplake.schemas import SESSION_RAW_SCHEMA, conform
 from shoplake.session import new_run_dir, read_table, spread, table_path, unique_table_name
 from shoplake.sources.avro import avro_read, avro_write
@@ -36,9 +37,6 @@ FACT_HIT_COLUMNS = ["fullVisitorId", "country", "city", "date", "visitId", "prod
                     "productSKU", "v2ProductName", "v2ProductCategory"]
 FACT_PRODUCT_COLUMNS = ["stockLevel", "sentimentScore"]
 
-# Fixed order that picks "the first" of several catalogue rows of one SKU.
-PRODUCT_ORDER = ["name", "orderedQuantiy", "stockLevel", "restockingLeadTime", "sentimentScore",
-                 "sentimentMagnitude"]
 
 
 def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:
