@@ -32,7 +32,8 @@ def st_geogpoint(lon, lat) -> Column:
     point = F.struct(lon.cast("double").alias("lon"), lat.cast("double").alias("lat"))
     return (
         F.when(lon.isNull() | lat.isNull(), F.lit(None))
-        .when(~lat.between(-90.0, 90.0), F.raise_error(F.concat(F.lit("latitude out of range: "), lat.cast("string"))))
+        .when(~lat.between(-90.0, 90.0),
+              F.raise_error(F.concat(F.lit("latitude out of range: "), lat.cast("string"))))
         .otherwise(point)
     )
 

@@ -73,7 +73,8 @@ def cogroup(inputs: dict[str, DataFrame], key: str, values: dict[str, Column]) -
     return result.select(out)
 
 
-def unnest(df: DataFrame, array_col: str, alias: str, position: str | None = None, keep: list[str] | None = None) -> DataFrame:
+def unnest(df: DataFrame, array_col: str, alias: str, position: str | None = None,
+           keep: list[str] | None = None) -> DataFrame:
     """One row per array element, parent columns repeated.
 
     NULL and empty arrays give no row.  With ``position`` the element's

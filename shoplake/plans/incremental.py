@@ -267,7 +267,8 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def sessions_day_config(spark: SparkSession, hits: DataFrame, location: str, job: str = "day_load_sessions") -> LoadConfig:
+def sessions_day_config(spark: SparkSession, hits: DataFrame, location: str,
+                        job: str = "day_load_sessions") -> LoadConfig:
     """Config of the one-day sessions load: hits of the day are staged
     unchanged, then loaded into the day-partitioned sessions mart."""
     view = unique_table_name("_hits")
