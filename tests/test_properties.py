@@ -78,3 +78,14 @@ def test_distance_is_symmetric_and_matches_python(spark, pairs):
         want = 2 * 6371008.8 * math.asin(math.sqrt(min(1.0, h)))
         assert math.isclose(r["pq"], want, rel_tol=1e-9, abs_tol=1e-6)
         assert math.isclose(r["pq"], r["qp"], rel_tol=1e-9, abs_tol=1e-6)
+
+
+@SETTINGS
+@given(st.lists(st.floats(min_value=-2.2250738585072014e-308, max_value=2.2250738585072014e-308), min_size=1,
+                max_size=200))
+def test_double_text_subnormals(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for v, text in zip(values, [r[0] for r in df.select(double_text("x")).collect()]):
+        assert float(text) == v
+        shortest = repr(abs(v)).split("e")[0].replace(".", "").strip("0")
+        assert text.lstrip("-").replace(".", "").strip("0") == shortest or v == 0
