@@ -1,7 +1,8 @@
 """Gated, repeatable daily loads into day-partitioned marts.
 
 One load day ``D`` (``yyyyMMdd``) is processed as: check that the upstream
-tables hold rows for ``D``; clear the mart's partition ``D``; run the
+tables hold rows for ``D``; clear partition ``D`` of the mart (and of any
+further configured tables); run the
 staging steps in order, each writing its own day partition; check the
 staged rows; run the final step into the mart; record an audit row per
 step, also when a step fails.  Every write replaces exactly partition ``D``
@@ -290,6 +291,7 @@ def sessions_day_config(spark: SparkSession, hits: DataFrame, location: str,
 
 
 def latest_day(df: DataFrame, day_col: str = "date") -> str:
+    """The latest ``yyyyMMdd`` day in ``day_col`` (one aggregated value)."""
     row = df.where(parse_yyyymmdd(day_col).isNotNull()).agg(F.max(day_col).alias("d")).first()
     return row["d"]
 
