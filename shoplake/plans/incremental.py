@@ -2,10 +2,9 @@
 
 One load day ``D`` (``yyyyMMdd``) is processed as: check that the upstream
 tables hold rows for ``D``; clear partition ``D`` of the mart (and of any
-further configured tables); run the
-staging steps in order, each writing its own day partition; check the
-staged rows; run the final step into the mart; record an audit row per
-step, also when a step fails.  Every write replaces exactly partition ``D``
+further configured tables); run the staging steps in order, each writing
+its own day partition; check the staged rows; run the final step into the
+mart; record an audit row per step, also when a step fails.  Every write replaces exactly partition ``D``
 with a static partition spec, so a rerun of the same day leaves no
 duplicates and a rerun that produces nothing leaves the day empty.
 """
