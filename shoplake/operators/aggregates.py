@@ -6,6 +6,8 @@ hot key costs one partial row per task, not its whole group in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +34,15 @@ def count_if(pred: Column) -> Column:
     return F.count_if(pred)
 
 
-def approx_distinct(x, lg_config_k: int = ESTIMATE_LG_CONFIG_K) -> Column:
+def approx_distinct(x, lg_config_k: int = ESTIMATE_LG_CONFIG_K, rsd: float | None = None) -> Column:
     """``APPROX_COUNT_DISTINCT`` of non-NULL values.
 
     An HLL sketch per group, merged across tasks and read once; values are
-    compared as text.
+    compared as text.  ``rsd``, when given, picks the smallest precision
+    whose relative standard error (about 1.04 / sqrt(2^k)) is at most ``rsd``.
     """
+    if rsd is not None:
+        lg_config_k = min(21, max(4, math.ceil(math.log2((1.04 / rsd) ** 2))))
     return F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(_col(x)), lg_config_k))
 
 
