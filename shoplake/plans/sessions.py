@@ -479,3 +479,27 @@ def build_sku_view_to_purchase(hits: DataFrame) -> DataFrame:
 
 def sku_view_to_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_sku_view_to_purchase(_hits(spark, tables_dir))
+
+
+def build_channel_engagement(hits: DataFrame) -> DataFrame:
+    """Per (date, channel): sessions, mean session pageviews and time on
+    site, and sessions with a completed purchase.
+
+    Session totals repeat on every hit, so each session contributes its
+    greatest value once; hits are reduced per (date, channel, session)
+    before the per-day aggregation.
+    """
+    keyed = with_session_id(hits).where(F.col("unique_session_id").isNotNull())
+    per_session = keyed.groupBy("date", "channelGrouping", "unique_session_id").agg(
+        F.max("pageviews").alias("pageviews"),
+        F.max("timeOnSite").alias("timeOnSite"),
+        F.bool_or(F.col("eCommerceAction_type") == "6").alias("purchased"))
+    return per_session.groupBy("date", "channelGrouping").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("pageviews").alias("mean_pageviews"),
+        F.avg("timeOnSite").alias("mean_time_on_site"),
+        F.count_if("purchased").alias("purchasing_sessions"))
+
+
+def channel_engagement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_channel_engagement(_hits(spark, tables_dir))

@@ -18,7 +18,7 @@ BATCH_JOBS = {
                                 "exact_visitors_by_day", "visitor_activity", "session_summary", "session_page_paths",
                                 "session_minute_grid", "action_funnel_by_day", "hit_type_guard",
                                 "country_hit_ranking", "daily_hit_calendar", "funnel_conversion_by_day", "category_revenue_by_day",
-                                "session_landing_pages", "sku_view_to_purchase"],
+                                "session_landing_pages", "sku_view_to_purchase", "channel_engagement_by_day"],
     "shoplake.plans.catalogue": ["products_dedup", "revenue_by_day_channel", "refunds_by_sku",
                                  "transaction_summary", "purchase_rows_union", "sku_cogroup"],
     "shoplake.plans.sketches": ["block_transaction_counts", "daily_block_transactions_rollup",
