@@ -74,7 +74,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
         words = shingles.Words()
         for batch in batches:
             for at, hashes, bounds in shingles.sets(words, batch["text"], size):
-                sums = [np.concatenate([[0], np.cumsum(h, dtype="uint64")]).astype("uint64")
+                sums = [np.cumsum(np.concatenate([np.zeros(1, "uint64"), h]))
                         for h in (hashes, shingles.mix(hashes + np.uint64(1)))]
                 digests = [(s[bounds[1:]] - s[bounds[:-1]]).view("int64") for s in sums]
                 bands = registers(hashes, bounds).view("int64")
@@ -150,6 +150,31 @@ def across_components(members: DataFrame, threshold: float) -> DataFrame:
             .applyInArrow(run, "a long, b long").distinct())
 
 
+def linked_components(members: DataFrame, classes: DataFrame, texts: DataFrame, size: int, threshold: float,
+                      copies: DataFrame | None = None) -> DataFrame:
+    """``id`` and ``component`` of all that is linked with a smaller id.
+
+    ``members`` has the ``id``, ``band``, ``bits``, ``hub`` (smallest id) and
+    ``size`` of every place in a band with several members; ``classes`` has the
+    signatures; ``copies`` has links known beforehand.
+    """
+    pairs = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    links = verified(stored(likely(pairs, classes, threshold), "pairs"), texts, size, threshold)
+    links = stored((links.unionByName(copies) if copies is not None else links).distinct(), "links")
+    found = connected_components(links)
+
+    placed = members.where("size > 2").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("band", "bits").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("same")).where("least < most")
+    mixed = mixed.groupBy("same").agg(F.min(F.struct("band", "bits")).alias("one")).select("one.*")
+    open_bands = placed.join(mixed, ["band", "bits"]).join(classes.select("id", "n", "bands"), "id")
+    more = stored(across_components(open_bands, threshold).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    if not more.isEmpty():
+        found = connected_components(links.unionByName(verified(more, texts, size, threshold)))
+    return found
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
                     threshold: float = 0.8) -> DataFrame:
     """One row for each row of ``docs``: ``id``, ``n`` (its shingles) and ``component``, the
@@ -167,21 +192,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     hubs = bands.groupBy("band", "bits").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
     members = stored(bands.join(hubs, ["band", "bits"]).select("id", "band", "bits", "hub", "size"), "bands")
 
-    pairs = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    one_text = texts.where("id is not null")
-    links = stored(verified(stored(likely(pairs, classes, threshold), "pairs"), one_text, size, threshold)
-                   .unionByName(copies).distinct(), "links")
-    found = connected_components(links)
-
-    placed = members.where("size > 2").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("band", "bits").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"),
-        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("same")).where("least < most")
-    mixed = mixed.groupBy("same").agg(F.min(F.struct("band", "bits")).alias("one")).select("one.*")
-    open_bands = placed.join(mixed, ["band", "bits"]).join(classes.select("id", "n", "bands"), "id")
-    more = stored(across_components(open_bands, threshold).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(verified(more, one_text, size, threshold)))
+    found = linked_components(members, classes, texts.where("id is not null"), size, threshold, copies)
     return signed.select("id", "n").join(found, "id", "left").select(
         "id", "n", F.coalesce("component", "id").alias("component"))
 
