@@ -132,7 +132,9 @@ def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 def keep_good(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that break no rule, with all their columns."""
     rows = docs.select(F.struct("*").alias("row"), docs[text_column].alias("text"))
-    return judge(rows, "row", "text", rules).where("kept").select("row.*")
+    # The optimizer would copy all measures into a filter below them; a numbered row holds the filter above.
+    judged = judge(rows, "row", "text", rules).select("row", "kept", F.monotonically_increasing_id().alias("number"))
+    return judged.where("kept and number >= 0").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
