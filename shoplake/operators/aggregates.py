@@ -42,7 +42,9 @@ def approx_distinct(x, lg_config_k: int = ESTIMATE_LG_CONFIG_K, rsd: float | Non
     whose relative standard error (about 1.04 / sqrt(2^k)) is at most ``rsd``.
     """
     if rsd is not None:
-        lg_config_k = min(21, max(4, math.ceil(math.log2((1.04 / rsd) ** 2))))
+        lg_config_k = max(4, math.ceil(math.log2((1.04 / rsd) ** 2)))
+        if lg_config_k > 21:
+            raise ValueError(f"no sketch reaches a relative standard deviation of {rsd}; the least is 0.00072")
     return F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(_col(x)), lg_config_k))
 
 

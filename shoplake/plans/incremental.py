@@ -159,38 +159,6 @@ def sql_readiness(spark: SparkSession, sql: str, day: str) -> DataFrame:
                          F.col("row_count").cast("bigint"), (F.col("row_count") > 0).alias("ready"))
 
 
-def config_from_mapping(mapping: dict, *, job: str, location: str, schemas: dict, upstream: dict,
-                        tables: dict | None = None) -> tuple[LoadConfig, int]:
-    """A load config from a mapping in the scheduler's key names, and its day delay.
-
-    Keys: ``day_partition_delay_factor`` (days before the run date, default
-    1); ``list_dm_tables`` (tables whose day partition is removed first);
-    ``list_of_initial_load_sproc`` (ordered ``{"table", "sql"}`` staging
-    steps); ``final_load_sproc`` (``{"table", "sql"}``, loading the mart);
-    ``hadoop_sql`` and ``count_of_input_hadoop_tables`` (upstream readiness
-    query and expected ready count); ``dm_sql`` and ``count_of_input_dm_tables``
-    (the same for the staged tables).  Step SQL takes ``:load_id``, ``:day``
-    and ``:run_id``.
-    """
-    final = mapping["final_load_sproc"]
-    cfg = LoadConfig(
-        job=job,
-        upstream=upstream,
-        staging=[(s["table"], sql_step(s["sql"])) for s in mapping.get("list_of_initial_load_sproc", [])],
-        final=sql_step(final["sql"]),
-        mart=final["table"],
-        schemas=schemas,
-        location=location,
-        expected_upstream=mapping.get("count_of_input_hadoop_tables"),
-        expected_staged=mapping.get("count_of_input_dm_tables"),
-        tables=dict(tables or {}),
-        upstream_sql=mapping.get("hadoop_sql"),
-        staged_sql=mapping.get("dm_sql"),
-        clear=[t for t in mapping.get("list_dm_tables", []) if t != final["table"]],
-    )
-    return cfg, int(mapping.get("day_partition_delay_factor", 1))
-
-
 def sql_step(text: str) -> Callable:
     """A step from SQL text with named parameters ``:load_id``, ``:day``, ``:run_id``."""
     def run(spark, load_id, day, run_id):
@@ -255,7 +223,7 @@ def incremental_load(spark: SparkSession, cfg: LoadConfig, run_date: str, delay_
         status = "SUCCESS"
     except Exception as exc:
         if not audit_rows or audit_rows[-1][3] != "FAILED":
-            record("load", "FAILED", None, str(exc)[:1000])
+            record("load", "FAILED", None, str(exc))
         raise
     finally:
         record("load_end", status)
@@ -317,8 +285,8 @@ def staged_mart_transforms(spark: SparkSession, tables_dir: str, run_date: str |
     mart's day partition.
 
     Staging, in order: the day's hits per (channel, session); the day's
-    distinct transaction lines.  Final: per channel, hits, sessions,
-    transactions and product revenue of the day.  Without ``run_date`` the
+    transaction lines, each delivered row once.  Final: per channel with hits
+    or transactions, hits, sessions, transactions and product revenue.  Without ``run_date`` the
     latest day both upstream tables hold is loaded.
     """
     hits = read_table(spark, tables_dir, "all_sessions_raw")
@@ -342,15 +310,16 @@ def staged_mart_transforms(spark: SparkSession, tables_dir: str, run_date: str |
                 f"SELECT channelGrouping, fullVisitorId, visitId, count(*) AS hits, :load_id AS load_id, "
                 f":run_id AS run_id FROM {hv} WHERE date = :day GROUP BY channelGrouping, fullVisitorId, visitId")),
             ("stg_transactions", sql_step(
-                f"SELECT DISTINCT channelGrouping, hits_transaction_transactionId AS transactionId, "
+                f"SELECT channelGrouping, hits_transaction_transactionId AS transactionId, "
                 f"hits_product_productSKU AS productSKU, hits_product_productRevenue AS productRevenue, "
-                f":load_id AS load_id, :run_id AS run_id FROM {tv} WHERE date = :day")),
+                f":load_id AS load_id, :run_id AS run_id FROM (SELECT DISTINCT * FROM {tv} WHERE date = :day)")),
         ],
         final=sql_step(
-            f"SELECT s.channelGrouping, s.hits, s.sessions, coalesce(t.transactions, 0) AS transactions, "
+            f"SELECT coalesce(s.channelGrouping, t.channelGrouping) AS channelGrouping, coalesce(s.hits, 0) AS hits, "
+            f"coalesce(s.sessions, 0) AS sessions, coalesce(t.transactions, 0) AS transactions, "
             f"coalesce(t.revenue, 0) AS revenue, :load_id AS load_id, :run_id AS run_id FROM "
             f"(SELECT channelGrouping, sum(hits) AS hits, count(*) AS sessions FROM {tables['stg_channel_sessions']} "
-            f"WHERE day = :day GROUP BY channelGrouping) s LEFT JOIN "
+            f"WHERE day = :day GROUP BY channelGrouping) s FULL JOIN "
             f"(SELECT channelGrouping, count(DISTINCT transactionId) AS transactions, "
             f"sum(productRevenue) AS revenue FROM {tables['stg_transactions']} WHERE day = :day "
             f"GROUP BY channelGrouping) t ON s.channelGrouping <=> t.channelGrouping"),
@@ -392,4 +361,3 @@ def sessions_backfill_by_day(spark: SparkSession, tables_dir: str, table: str |
     return out.select("fullVisitorId", "visitId", "date", "time", "type", "productSKU", "day")
 
 
-

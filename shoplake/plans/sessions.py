@@ -24,10 +24,10 @@ from shoplake.operators.joins import lookup_join
 from shoplake.operators.windows import with_position
 from shoplake.plans.catalogue import PRODUCT_ORDER
 from shoplake.schemas import SESSION_RAW_SCHEMA, conform
-from shoplake.session import new_run_dir, read_table, spread, table_path, unique_table_name
+from shoplake.session import new_run_dir, read_table, table_path, unique_table_name
 from shoplake.sources.avro import avro_read, avro_write
 from shoplake.sources.catalog import table_create
-from shoplake.sources.tables import capped_page_hits, external_name, external_table
+from shoplake.sources.tables import external_name, external_table
 
 SESSIONS = "all_sessions_raw"
 PRODUCTS = "products"
@@ -43,10 +43,6 @@ def _hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SESSIONS)
 
 
-def _spread_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(_hits(spark, tables_dir))
-
-
 def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PRODUCTS)
 
@@ -74,15 +70,10 @@ def build_clean_page_hits(hits: DataFrame) -> DataFrame:
 def export_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export cleaned PAGE hits to deflate Avro files; return the rows read back."""
     folder = new_run_dir(spark, "export_sessions")
-    avro_write(build_clean_page_hits(_spread_hits(spark, tables_dir)), folder, SESSIONS)
+    avro_write(build_clean_page_hits(_hits(spark, tables_dir)), folder, SESSIONS)
     return avro_read(spark, folder, SESSIONS)
 
 
-def capped_sessions_extract(spark: SparkSession, tables_dir: str, cap: int | None = 5_000_000) -> DataFrame:
-    """At most ``cap`` hits in no set order, then the PAGE hits among them."""
-    return capped_page_hits(_hits(spark, tables_dir), cap)
-
-
 def conform_sessions_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw hits held to the declared 33-field session schema by name."""
     return conform(_hits(spark, tables_dir), SESSIONS)
@@ -123,7 +114,7 @@ def build_session_facts(hits: DataFrame, products: DataFrame) -> DataFrame:
 def session_facts(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Build the session fact table and save it as a new table (fails if it exists)."""
     name = table or unique_table_name("session_facts")
-    facts = build_session_facts(_spread_hits(spark, tables_dir), _products(spark, tables_dir))
+    facts = build_session_facts(_hits(spark, tables_dir), _products(spark, tables_dir))
     return table_create(facts, name, new_run_dir(spark, "session_facts"))
 
 
@@ -186,7 +177,7 @@ def build_hit_product_lookup(hits: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def hit_product_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_hit_product_lookup(_spread_hits(spark, tables_dir), _products(spark, tables_dir))
+    return build_hit_product_lookup(_hits(spark, tables_dir), _products(spark, tables_dir))
 
 
 # ------------------------------------------------- distinct counts, top-k
@@ -385,7 +376,8 @@ FUNNEL_STEPS = [("detail", "2"), ("cart", "3"), ("checkout", "5"), ("purchase",
 
 def build_funnel_conversion(hits: DataFrame) -> DataFrame:
     """Per day: sessions with hits that day, sessions reaching each funnel
-    step that day, and step-to-step conversion rates.
+    step that day, and step-to-step conversion rates: the share of a step's
+    sessions that also reached the next.
 
     Hits are first reduced to one row per (day, session) with a flag per
     step, so the per-day aggregation sees sessions, not hits.
@@ -396,16 +388,18 @@ def build_funnel_conversion(hits: DataFrame) -> DataFrame:
         *[F.bool_or(F.coalesce(action == code, F.lit(False))).alias(step) for step, code in FUNNEL_STEPS])
     per_day = per_session.groupBy("date").agg(
         F.count(F.lit(1)).alias("sessions"),
-        *[F.count_if(F.col(step)).alias(f"{step}_sessions") for step, _ in FUNNEL_STEPS])
+        *[F.count_if(F.col(step)).alias(f"{step}_sessions") for step, _ in FUNNEL_STEPS],
+        *[F.count_if(F.col(a) & F.col(b)).alias(f"{a}_and_{b}")
+          for (a, _), (b, _) in zip(FUNNEL_STEPS, FUNNEL_STEPS[1:])])
 
     def rate(num, den):
         return F.when(F.col(den) > 0, F.col(num) / F.col(den))
 
     return per_day.select(
         "date", "sessions", *[f"{step}_sessions" for step, _ in FUNNEL_STEPS],
-        rate("cart_sessions", "detail_sessions").alias("detail_to_cart"),
-        rate("checkout_sessions", "cart_sessions").alias("cart_to_checkout"),
-        rate("purchase_sessions", "checkout_sessions").alias("checkout_to_purchase"),
+        rate("detail_and_cart", "detail_sessions").alias("detail_to_cart"),
+        rate("cart_and_checkout", "cart_sessions").alias("cart_to_checkout"),
+        rate("checkout_and_purchase", "checkout_sessions").alias("checkout_to_purchase"),
         rate("purchase_sessions", "sessions").alias("session_conversion"))
 
 

@@ -1,6 +1,6 @@
 -- Typed checkout lines per currency and 5-second publish-time window: lines, units, revenue, checkouts.
 WITH m AS (
-  SELECT file_name, line_number, publish_time,
+  SELECT DISTINCT file_name, line_number, publish_time,
          CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS payload
   FROM checkout_lines WHERE line_number <> 0),
 f AS (

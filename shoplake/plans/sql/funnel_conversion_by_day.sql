@@ -9,10 +9,14 @@ d AS (
          CAST(count(*) FILTER (WHERE detail) AS BIGINT) AS detail_sessions,
          CAST(count(*) FILTER (WHERE cart) AS BIGINT) AS cart_sessions,
          CAST(count(*) FILTER (WHERE checkout) AS BIGINT) AS checkout_sessions,
-         CAST(count(*) FILTER (WHERE purchase) AS BIGINT) AS purchase_sessions
+         CAST(count(*) FILTER (WHERE purchase) AS BIGINT) AS purchase_sessions,
+         count(*) FILTER (WHERE detail AND cart) AS detail_and_cart,
+         count(*) FILTER (WHERE cart AND checkout) AS cart_and_checkout,
+         count(*) FILTER (WHERE checkout AND purchase) AS checkout_and_purchase
   FROM s GROUP BY date)
-SELECT *, CASE WHEN detail_sessions > 0 THEN cart_sessions / detail_sessions END AS detail_to_cart,
-       CASE WHEN cart_sessions > 0 THEN checkout_sessions / cart_sessions END AS cart_to_checkout,
-       CASE WHEN checkout_sessions > 0 THEN purchase_sessions / checkout_sessions END AS checkout_to_purchase,
+SELECT * EXCLUDE (detail_and_cart, cart_and_checkout, checkout_and_purchase),
+       CASE WHEN detail_sessions > 0 THEN detail_and_cart / detail_sessions END AS detail_to_cart,
+       CASE WHEN cart_sessions > 0 THEN cart_and_checkout / cart_sessions END AS cart_to_checkout,
+       CASE WHEN checkout_sessions > 0 THEN checkout_and_purchase / checkout_sessions END AS checkout_to_purchase,
        CASE WHEN sessions > 0 THEN purchase_sessions / sessions END AS session_conversion
 FROM d

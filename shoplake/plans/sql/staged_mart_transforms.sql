@@ -6,10 +6,11 @@ s AS (SELECT channelGrouping, CAST(count(*) AS BIGINT) AS hits,
       FROM all_sessions_raw, d WHERE date = d.day GROUP BY channelGrouping),
 t AS (SELECT channelGrouping, CAST(count(DISTINCT transactionId) AS BIGINT) AS transactions,
              CAST(sum(productRevenue) AS BIGINT) AS revenue
-      FROM (SELECT DISTINCT channelGrouping, hits_transaction_transactionId AS transactionId,
-                            hits_product_productSKU AS productSKU, hits_product_productRevenue AS productRevenue
-            FROM rev_transactions, d WHERE date = d.day)
+      FROM (SELECT channelGrouping, hits_transaction_transactionId AS transactionId,
+                   hits_product_productRevenue AS productRevenue
+            FROM (SELECT DISTINCT * FROM rev_transactions), d WHERE date = d.day)
       GROUP BY channelGrouping)
-SELECT d.day, s.channelGrouping, s.hits, s.sessions, coalesce(t.transactions, 0) AS transactions,
+SELECT (SELECT day FROM d) AS day, coalesce(s.channelGrouping, t.channelGrouping) AS channelGrouping,
+       coalesce(s.hits, 0) AS hits, coalesce(s.sessions, 0) AS sessions, coalesce(t.transactions, 0) AS transactions,
        coalesce(t.revenue, 0) AS revenue
-FROM s CROSS JOIN d LEFT JOIN t ON s.channelGrouping IS NOT DISTINCT FROM t.channelGrouping
+FROM s FULL JOIN t ON s.channelGrouping IS NOT DISTINCT FROM t.channelGrouping

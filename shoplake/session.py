@@ -67,20 +67,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read the Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df, max_partitions: int = 64):
-    """Spread a small input over the cores before CPU-heavy map-only work.
-
-    A scan yields one partition per file split; a small table in a single
-    Parquet row group is one task.  When a DataFrame has fewer partitions
-    than the cluster's default parallelism (capped at ``max_partitions``,
-    since a small input gains nothing from thousands of tiny tasks and
-    files), its rows are dealt round-robin over that many partitions.  A
-    large input already has more partitions and is returned unchanged, so
-    it costs no shuffle.
-    """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, max_partitions)
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -7,23 +7,6 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shoplake.functions.ecommerce import is_page_hit
-
-
-def query_source(df: DataFrame, cap: int | None = 5_000_000) -> DataFrame:
-    """An extract of at most ``cap`` rows in no set order.
-
-    ``None`` reads everything.  A cap is a global limit: Spark gathers the
-    first ``cap`` rows into one partition, so keep caps modest at scale.
-    """
-    return df if cap is None else df.limit(int(cap))
-
-
-def capped_page_hits(hits: DataFrame, cap: int | None = 5_000_000) -> DataFrame:
-    """The capped extract, then PAGE hits only: the cap comes first, so fewer
-    than ``cap`` rows may remain."""
-    return query_source(hits, cap).where(is_page_hit())
-
 
 def external_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
                    fmt: str = "parquet", **options) -> DataFrame:

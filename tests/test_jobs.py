@@ -53,20 +53,6 @@ def test_conform_rules(spark):
         conform(df, "nope")
 
 
-def test_capped_extract_takes_cap_before_filter(spark, sf0001):
-    hits = read_table(spark, sf0001, "all_sessions_raw")
-    assert sessions.capped_sessions_extract(spark, sf0001, cap=10).count() <= 10
-    assert sessions.capped_sessions_extract(spark, sf0001, cap=None).count() == hits.where("type = 'PAGE'").count()
-
-
-def test_capped_extract_can_return_nothing(spark):
-    # Two non-PAGE rows then a PAGE row, with a repeatable cap of 2.
-    rows = spark.createDataFrame([(1, "EVENT"), (2, "EVENT"), (3, "PAGE")], "o int, type string")
-    from shoplake.sources.tables import capped_page_hits
-
-    assert capped_page_hits(rows.orderBy("o"), cap=2).count() == 0
-
-
 def test_session_facts_refuses_existing_table(spark, sf0001):
     name = unique_table_name("t_facts")
     sessions.session_facts(spark, sf0001, table=name)
@@ -352,52 +338,14 @@ def test_staged_mart_matches_direct_aggregation(spark, sf0001):
                    FROM all_sessions_raw WHERE date = '{day}' GROUP BY 1),
              t AS (SELECT channelGrouping, count(DISTINCT hits_transaction_transactionId) AS transactions,
                           sum(hits_product_productRevenue) AS revenue
-                   FROM (SELECT DISTINCT channelGrouping, hits_transaction_transactionId, hits_product_productSKU,
-                                         hits_product_productRevenue FROM rev_transactions WHERE date = '{day}')
-                   GROUP BY 1)
-        SELECT s.channelGrouping, s.hits, s.sessions, coalesce(t.transactions, 0), coalesce(t.revenue, 0)
-        FROM s LEFT JOIN t ON s.channelGrouping = t.channelGrouping""")
+                   FROM (SELECT DISTINCT * FROM rev_transactions WHERE date = '{day}') GROUP BY 1)
+        SELECT coalesce(s.channelGrouping, t.channelGrouping), coalesce(s.hits, 0), coalesce(s.sessions, 0),
+               coalesce(t.transactions, 0), coalesce(t.revenue, 0)
+        FROM s FULL JOIN t ON s.channelGrouping IS NOT DISTINCT FROM t.channelGrouping""")
     assert {c: (r["hits"], r["sessions"], r["transactions"], r["revenue"]) for c, r in got.items()} == {
         c: (h, s, t, int(v)) for c, h, s, t, v in want}
 
 
-def test_load_from_scheduler_mapping(spark, sf0001):
-    hits = _hits_for(spark, sf0001)
-    view = unique_table_name("t_hits")
-    hits.createOrReplaceTempView(view)
-    suffix = unique_table_name("m")
-    stage, mart = f"t_stage_{suffix}", f"t_mart_{suffix}"
-    mapping = {
-        "day_partition_delay_factor": 2,
-        "list_dm_tables": ["daily_channel_hits"],
-        "list_of_initial_load_sproc": [
-            {"table": "stage_hits", "sql": f"SELECT channelGrouping, fullVisitorId FROM {view} WHERE date = :day"}],
-        "final_load_sproc": {"table": "daily_channel_hits", "sql": (
-            f"SELECT channelGrouping, count(*) AS hits, :load_id AS load_id FROM {stage} WHERE day = :day "
-            "GROUP BY channelGrouping")},
-        "hadoop_sql": f"SELECT 'hits' AS table_name, count(*) AS row_count FROM {view} WHERE date = :day",
-        "count_of_input_hadoop_tables": 1,
-        "dm_sql": f"SELECT 'stage' AS table_name, count(*) AS row_count FROM {stage} WHERE day = :day",
-        "count_of_input_dm_tables": 1,
-    }
-    cfg, delay = incremental.config_from_mapping(
-        mapping, job="t_mapped", location=new_run_dir(spark, "t_mapped"), upstream={"hits": hits},
-        schemas={"stage_hits": "channelGrouping string, fullVisitorId string",
-                 "daily_channel_hits": "channelGrouping string, hits bigint, load_id string"},
-        tables={"stage_hits": stage, "daily_channel_hits": mart})
-    day = incremental.latest_day(hits)
-    run_date = (dt.datetime.strptime(day, "%Y%m%d") + dt.timedelta(days=delay)).strftime("%Y%m%d")
-    for _ in range(2):
-        result = incremental.incremental_load(spark, cfg, run_date, delay)
-    assert result["day"] == day and result["status"] == "SUCCESS"
-    got = {r["channelGrouping"]: r["hits"] for r in spark.table(mart).where(F.col("day") == day).collect()}
-    want = {r[0]: r[1] for r in hits.where(F.col("date") == day).groupBy("channelGrouping").count().collect()}
-    assert got == want
-    assert {r["load_id"] for r in spark.table(mart).collect()} == {f"t_mapped_{run_date}"}
-    with pytest.raises(incremental.LoadGateError):
-        incremental.incremental_load(spark, cfg, "19990103", delay)
-
-
 def test_load_with_no_staging_steps(spark, sf0001):
     hits = _hits_for(spark, sf0001)
     view = unique_table_name("t_hits")

@@ -12,7 +12,7 @@ from shoplake.plans import incremental, sessions
 from shoplake.session import read_table
 
 BATCH_JOBS = {
-    "shoplake.plans.sessions": ["capped_sessions_extract", "conform_sessions_schema", "sku_reach_by_city_day",
+    "shoplake.plans.sessions": ["conform_sessions_schema", "sku_reach_by_city_day",
                                 "approx_distinct_visitors", "top_viewed_skus", "top_revenue_skus", "approx_top_skus",
                                 "category_sentiment", "unmatched_session_skus", "hit_product_lookup",
                                 "exact_visitors_by_day", "visitor_activity", "session_summary", "session_page_paths",

@@ -47,17 +47,6 @@ def test_external_table_answers_like_native(spark, odd):
     assert spark.catalog.getTable(name).tableType == "EXTERNAL"
 
 
-def test_spread_only_touches_small_inputs(spark):
-    from shoplake.session import spread
-
-    target = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=target * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == target and spread_out.count() == 1000
-
-
 def test_command_line_runner(spark, sf0001):
     import pytest
 
