@@ -198,7 +198,8 @@ def sanitise(docs: DataFrame, text_column: str = "text") -> DataFrame:
 def document_privacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of the personal data of every document."""
     found = private_spans(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
               for kind in KINDS[:4]]
     base = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("row.doc_id", *counts, F.sha2(in_order(base), 256).alias("base_sha256"),
