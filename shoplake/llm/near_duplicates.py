@@ -9,9 +9,9 @@ on the full shingle sets.
 
 Documents with equal sets are one class from the start, so copies cost nothing.
 Members of a band are compared with its smallest id, not with each other.  Where
-a band still holds several components after that, all its pairs across
-components are estimated in blocks, so no link between components is lost to the
-shortcut.  A pair at the threshold shares no band with a chance of 3 in a million.
+a band still holds several components after that, its members are compared with
+their nearest ones, and at last all its pairs across components are estimated in
+blocks, so no link between components is lost to the shortcut.  A pair at the threshold shares no band with a chance of 3 in a million.
 
 Edge cases: a document without text or words is linked with nothing; rows that
 share an id are one document, and their links are joined; a row without an id is
@@ -123,8 +123,9 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) ->
     return pairs.join(a, "a").join(b, "b").mapInArrow(run, "a long, b long")
 
 
-def across_components(members: DataFrame, threshold: float) -> DataFrame:
-    """Likely pairs of different components within each ``band`` and ``bits``.
+def across_components(members: DataFrame, threshold: float, nearest: bool = False) -> DataFrame:
+    """Likely pairs of different components within each ``band`` and ``bits``: all, or each
+    member's ``nearest`` one alone.
 
     A large band is cut into blocks by its members' ids; each pair of blocks is a
     group of its own, so no group holds more than about two blocks.
@@ -136,9 +137,12 @@ def across_components(members: DataFrame, threshold: float) -> DataFrame:
         low, high = group["low"][0].as_py(), group["high"][0].as_py()
         found = []
         for i in np.flatnonzero(block == low):
-            other = np.flatnonzero((block == high) & (component != component[i]) & ((low != high) | (ids > ids[i])))
-            close = estimate(regs[i], regs[other], np.full(len(other), n[i]), n[other]) >= threshold - MARGIN
-            found.append(np.stack([np.full(close.sum(), ids[i]), ids[other[close]]]))
+            once = nearest or low != high  # else the other member brings the pair too
+            other = np.flatnonzero((block == high) & (component != component[i]) & (once | (ids > ids[i])))
+            close = estimate(regs[i], regs[other], np.full(len(other), n[i]), n[other])
+            other = other[close >= (max(close.max(initial=0), threshold - MARGIN) if nearest else threshold - MARGIN)]
+            other = other[:1] if nearest else other
+            found.append(np.stack([np.full(len(other), ids[i]), ids[other]]))
         a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), "int64")
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -163,15 +167,20 @@ def linked_components(members: DataFrame, classes: DataFrame, texts: DataFrame,
     links = stored((links.unionByName(copies) if copies is not None else links).distinct(), "links")
     found = connected_components(links)
 
-    placed = members.where("size > 2").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("band", "bits").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"),
-        F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("same")).where("least < most")
-    mixed = mixed.groupBy("same").agg(F.min(F.struct("band", "bits")).alias("one")).select("one.*")
-    open_bands = placed.join(mixed, ["band", "bits"]).join(classes.select("id", "n", "bands"), "id")
-    more = stored(across_components(open_bands, threshold).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        found = connected_components(links.unionByName(verified(more, texts, size, threshold)))
+    # Nearest members first: they join large groups, which leaves few pairs for the last, full round.
+    for nearest in (True, True, False):
+        placed = members.where("size > 2").join(found, "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
+        mixed = placed.groupBy("band", "bits").agg(
+            F.min("component").alias("least"), F.max("component").alias("most"),
+            F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("same")).where("least < most")
+        mixed = mixed.groupBy("same").agg(F.min(F.struct("band", "bits")).alias("one")).select("one.*")
+        open_bands = placed.join(mixed, ["band", "bits"]).join(classes.select("id", "n", "bands"), "id")
+        more = stored(across_components(open_bands, threshold, nearest), "pairs")
+        if more.isEmpty():
+            break
+        links = stored(links.unionByName(verified(more, texts, size, threshold)), "links")
+        found = connected_components(links)
     return found
 
 
