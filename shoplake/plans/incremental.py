@@ -175,14 +175,16 @@ def incremental_load(spark: SparkSession, cfg: LoadConfig, run_date: str, delay_
     """Run one day's gated load and return ``{day, load_id, run_id, status, tables}``.
 
     ``tables`` maps logical table names to the catalog tables used.  An audit
-    row per step goes to ``<location>/audit`` in a ``finally`` block.
+    row per step goes to ``<location>/audit`` in a ``finally`` block, with the rows
+    that the step checked, removed or wrote; a failed step counts none.
     """
     day = load_day(run_date, delay_days)
     load_id = f"{cfg.job}_{run_date}"
     run_id = run_id or str(uuid.uuid4())
     audit_rows = []
+    loaded = 0
 
-    def record(step, status, count=None, message=None):
+    def record(step, status, count=0, message=None):
         audit_rows.append((load_id, run_id, step, status, count, message, datetime.now(timezone.utc)))
 
     names = cfg.tables or {t: f"{cfg.job}_{t}" for t in [s[0] for s in cfg.staging] + [cfg.mart]}
@@ -197,14 +199,13 @@ def incremental_load(spark: SparkSession, cfg: LoadConfig, run_date: str, delay_
             rows = check_ready(report, expected)
             record("input_readiness", "SUCCESS", sum(r["row_count"] for r in rows))
         except LoadGateError as exc:
-            record("input_readiness", "FAILED", None, str(exc))
+            record("input_readiness", "FAILED", message=str(exc))
             raise
-        for table in [cfg.mart] + list(cfg.clear):
-            drop_day(spark, names.get(table, table), day)
-        record("partition_remove", "SUCCESS")
+        removed = sum(drop_day(spark, names.get(table, table), day) for table in [cfg.mart, *cfg.clear])
+        record("partition_remove", "SUCCESS", removed)
         for logical, step in cfg.staging:
-            overwrite_day(spark, step(spark, load_id, day, run_id), names[logical], day)
-            record(f"stage:{logical}", "SUCCESS")
+            rows_staged = overwrite_day(spark, step(spark, load_id, day, run_id), names[logical], day)
+            record(f"stage:{logical}", "SUCCESS", rows_staged)
         staged = {logical: spark.table(names[logical]) for logical, _ in cfg.staging}
         expected = cfg.expected_staged if cfg.expected_staged is not None else len(staged)
         if staged or cfg.staged_sql:
@@ -214,19 +215,19 @@ def incremental_load(spark: SparkSession, cfg: LoadConfig, run_date: str, delay_
                 rows = check_ready(report, expected)
                 record("mart_readiness", "SUCCESS", sum(r["row_count"] for r in rows))
             except LoadGateError as exc:
-                record("mart_readiness", "FAILED", None, str(exc))
+                record("mart_readiness", "FAILED", message=str(exc))
                 raise
         else:
             record("mart_readiness", "SKIPPED", 0, "no staging steps")
-        overwrite_day(spark, cfg.final(spark, load_id, day, run_id), names[cfg.mart], day)
-        record("final_load", "SUCCESS")
+        loaded = overwrite_day(spark, cfg.final(spark, load_id, day, run_id), names[cfg.mart], day)
+        record("final_load", "SUCCESS", loaded)
         status = "SUCCESS"
     except Exception as exc:
         if not audit_rows or audit_rows[-1][3] != "FAILED":
-            record("load", "FAILED", None, str(exc))
+            record("load", "FAILED", message=str(exc))
         raise
     finally:
-        record("load_end", status)
+        record("load_end", status, loaded)
         _audit(spark, f"{cfg.location}/audit", audit_rows)
     return {"day": day, "load_id": load_id, "run_id": run_id, "status": status, "tables": names}
 

@@ -9,6 +9,10 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shoplake.session import unique_table_name
 
 _DAY = re.compile(r"^[0-9]{8}$")
 
@@ -44,23 +48,37 @@ def create_day_table(spark: SparkSession, name: str, schema_ddl: str, location:
     )
 
 
-def drop_day(spark: SparkSession, name: str, day: str, partition_col: str = "day") -> None:
-    """Remove one day's partition if present."""
+def day_rows(spark: SparkSession, name: str, day: str, partition_col: str = "day") -> int:
+    """How many rows one day's partition holds, by the footers of its files."""
+    return spark.table(name).where(F.col(partition_col) == check_day(day)).count()
+
+
+def drop_day(spark: SparkSession, name: str, day: str, partition_col: str = "day") -> int:
+    """Remove one day's rows and its partition; returns how many rows there were.
+
+    Dropping a partition of an external table leaves its files, so the partition
+    is first overwritten with no rows.
+    """
+    removed = day_rows(spark, name, day, partition_col)
+    columns = T.StructType([f for f in spark.table(name).schema if f.name != partition_col])
+    overwrite_day(spark, spark.createDataFrame([], columns), name, day, partition_col)
     spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({partition_col} = '{check_day(day)}')")
+    return removed
 
 
-def overwrite_day(spark: SparkSession, df: DataFrame, name: str, day: str, partition_col: str = "day") -> None:
-    """Replace exactly one day's partition with ``df``.
+def overwrite_day(spark: SparkSession, df: DataFrame, name: str, day: str, partition_col: str = "day") -> int:
+    """Replace exactly one day's partition with ``df``; returns how many rows it then holds.
 
     A static partition spec clears the day even when ``df`` is empty, which
     a dynamic overwrite would not.  ``df`` holds the table's data columns.
     """
-    view = f"_rows_{name}_{check_day(day)}"
+    view = unique_table_name("_rows")
     df.createOrReplaceTempView(view)
     cols = ", ".join(f"`{c}`" for c in df.columns if c != partition_col)
     spark.sql(
-        f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_col} = '{day}') SELECT {cols} FROM {view}")
+        f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_col} = '{check_day(day)}') SELECT {cols} FROM {view}")
     spark.catalog.dropTempView(view)
+    return day_rows(spark, name, day, partition_col)
 
 
 def overwrite_present_days(df: DataFrame, name: str, partition_col: str = "day") -> None:

@@ -13,7 +13,7 @@ from shoplake.plans import catalogue, incremental, interchange, races, sessions
 from shoplake.schemas import PRODUCTS, SESSIONS, conform
 from shoplake.session import new_run_dir, read_table, unique_table_name
 from shoplake.sources.avro import AVRO_FORMAT
-from shoplake.sources.catalog import table_create
+from shoplake.sources.catalog import create_day_table, drop_day, overwrite_day, table_create
 from tests.compare import multiset
 
 
@@ -102,6 +102,11 @@ def test_day_load_rerun_and_gates(spark, sf0001):
     assert audit.where("status = 'FAILED' AND step = 'input_readiness'").count() == 1
     assert audit.where("step = 'load_end' AND status = 'SUCCESS'").count() == 2
     assert {r["load_id"] for r in audit.collect()} == {f"t_load_{run_date}", "t_load_19990102"}
+    assert audit.where("row_count IS NULL").count() == 0
+    removed = audit.where("step = 'partition_remove'").orderBy("recorded_at").collect()
+    assert [r["row_count"] for r in removed] == [0, len(rows_once)]
+    for step in ("stage:stg_sessions", "final_load"):
+        assert {r["row_count"] for r in audit.where(F.col("step") == step).collect()} == {len(rows_once)}
 
 
 def test_day_load_empty_staging_clears_the_day(spark, sf0001):
@@ -116,6 +121,16 @@ def test_day_load_empty_staging_clears_the_day(spark, sf0001):
     with pytest.raises(incremental.LoadGateError):
         incremental.incremental_load(spark, cfg, run_date)
     assert spark.table(cfg.tables["sessions_mart"]).where(F.col("day") == day).count() == 0
+    # Readers of the files see none of the day's rows either.
+    files = spark.read.schema(hits.schema).option("recursiveFileLookup", "true").parquet(f"{location}/sessions_mart")
+    assert files.count() == 0
+
+
+def test_day_table_with_a_schema_name(spark, scratch):
+    create_day_table(spark, "default.days_of_schema", "n bigint", scratch)
+    assert overwrite_day(spark, spark.range(3).toDF("n"), "default.days_of_schema", "20240101") == 3
+    assert drop_day(spark, "default.days_of_schema", "20240101") == 3
+    assert drop_day(spark, "default.days_of_schema", "20240101") == 0
 
 
 def test_readiness_reports_then_fails(spark, sf0001):
