@@ -23,6 +23,7 @@ from shoplake.functions.ecommerce import (
 from shoplake.functions.geo import st_boundary, st_distance, st_geogpoint, st_makeline, wkt_linestring
 from shoplake.functions.json import json_query, json_query_array, json_value, to_pretty_json
 from shoplake.functions.text import double_text, format_literal, format_text, quote_literal, split_literal
+from shoplake.plans.races import build_race_json_to_nested
 
 
 def one(spark, col, schema="x string", rows=None):
@@ -183,3 +184,23 @@ def test_geography(spark):
 def test_utc_iso_text(spark):
     df = spark.createDataFrame([(dt.datetime(2023, 1, 5, 10, 0, 0, 250000),)], "t timestamp")
     assert df.select(utc_iso_text("t")).first()[0] == "2023-01-05T10:00:00.250000Z"
+
+
+def test_json_numbers_stay_as_written(spark):
+    text = r'{"a": 23.40, "b": [1e5, "7.50, 1", {"c\"1": -0.10}], "d": {"e": 2.0, "e": 3.00}, "f": "no 1.0"}'
+    row = spark.createDataFrame([(text,)], "j string").select(
+        json_value("j", "$.a"), json_query("j", "$.a"), json_query("j", "$.b"), json_query_array("j", "$.b"),
+        json_value("j", "$.f")).first()
+    assert list(row) == ["23.40", "23.40", r'[1e5,"7.50, 1",{"c\"1":-0.10}]',
+                         ["1e5", '"7.50, 1"', r'{"c\"1":-0.10}'], "no 1.0"]
+
+
+def test_json_numbers_in_long_documents(spark):
+    text = '{"s": [' + '"word 1", ' * 50_000 + '"' + "x" * 100_000 + '"], "n": 1.50}'
+    assert spark.createDataFrame([(text,)], "j string").select(json_value("j", "$.n")).first()[0] == "1.50"
+
+
+def test_nested_races_take_numbers_only(spark):
+    text = '{"race": "r", "race": "r", "participants": [{"name": "n", "splits": ["12d", "NaN", "1.5", 2e1]}]}'
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, json string")
+    assert build_race_json_to_nested(docs).first()["participants"][0]["splits"] == [None, None, 1.5, 20.0]
