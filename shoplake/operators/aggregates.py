@@ -102,7 +102,7 @@ def top_k(df: DataFrame, value: str, k: int, weight: Column | None = None, weigh
 
 
 def approx_top_count(df: DataFrame, value: str, k: int, max_items_tracked: int = 10_000,
-                     out: str = "top", exact_fallback: bool = True) -> DataFrame:
+                     out: str = "top") -> DataFrame:
     """``APPROX_TOP_COUNT`` with a mergeable frequent-items sketch.
 
     Memory per task is bounded by ``max_items_tracked``; counts are
@@ -111,21 +111,13 @@ def approx_top_count(df: DataFrame, value: str, k: int, max_items_tracked: int =
     count descending.
 
     When no value stands out from the tracked candidates the sketch can
-    return fewer than ``k`` values; with ``exact_fallback`` the exact top
-    ``k`` is computed in that case, so a short answer means fewer than ``k``
-    distinct values exist.  The sketch's one-row answer is read to decide.
+    return fewer than ``k`` values; ``top_k`` always finds them all.
     """
     rows = df.where(F.col(value).isNotNull())
     sketch = F.expr(f"approx_top_k(`{value}`, {int(k)}, {int(max_items_tracked)})")
-    approx = rows.agg(sketch.alias("_top")).select(
+    return rows.agg(sketch.alias("_top")).select(
         F.transform("_top", lambda e: F.struct(e["item"].alias("value"), e["count"].cast("bigint").alias("count")))
         .alias(out))
-    if not exact_fallback:
-        return approx
-    answer = approx.first()
-    if len(answer[out]) < k:
-        return top_k(df, value, k, out=out)
-    return df.sparkSession.createDataFrame([answer], approx.schema)
 
 
 def array_agg(x, order_by: list) -> Column:

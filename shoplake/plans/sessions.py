@@ -19,7 +19,7 @@ from shoplake.functions.ecommerce import (
     is_page_hit,
     unique_session_id,
 )
-from shoplake.operators.aggregates import approx_distinct, approx_top_count, top_k
+from shoplake.operators.aggregates import approx_distinct, top_k
 from shoplake.operators.joins import lookup_join
 from shoplake.operators.windows import with_position
 from shoplake.plans.catalogue import PRODUCT_ORDER
@@ -216,8 +216,12 @@ def top_revenue_skus(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 
 
 def approx_top_skus(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Approximate top ``k`` SKUs of PAGE hits with a frequent-items sketch."""
-    return approx_top_count(_hits(spark, tables_dir).where(is_page_hit()), "productSKU", k)
+    """The ``k`` most frequent SKUs of PAGE hits.
+
+    Counts per SKU are as few as the catalogue's entries, so exact ones cost no
+    more than a sketch, and stay right when no SKU stands out.
+    """
+    return top_k(_hits(spark, tables_dir).where(is_page_hit()), "productSKU", k)
 
 
 # ------------------------------------------------- per day, visitor, session
