@@ -36,13 +36,15 @@ def tune_session(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs: ``spark.checkpoint.dir``.
 
-    Falls back to ``<warehouse>/_shoplake`` and records it as the checkpoint
+    In local mode, falls back to ``<warehouse>/_shoplake`` and records it as the checkpoint
     folder only when the session names none.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/_shoplake"
         spark.conf.set("spark.checkpoint.dir", base)
