@@ -1,16 +1,17 @@
-"""Line deduplication over content-defined chunks of lines.
-
-A text's lines are cut into chunks where a rolling hash over the hashes of the
-last lines meets a condition, so a shared passage is cut alike wherever it
-stands.  Of each chunk of several lines that occurs more than once in the
-corpus, the first occurrence (smallest id, then first in the text) stays; the
-others go once their bytes have been compared with it.  Chunks of one line
-always stay.
-
-Edge cases: a null text stays null and an empty one stays empty; a chunk that
-repeats within one text loses its later occurrences; rows that share an id and a
-text are one document, so repeated rows are edited alike; a null id comes after
-all others; an empty table gives an empty result; all columns are returned.
+"""Line deduplication: removal of every passage of lines that stands earlier in the corpus.
+
+A line goes when a run of two or more lines that covers it also starts earlier: in
+a document with a smaller id, or before it in its own text.  Every two neighbouring
+lines are looked up by their hash; matches that follow each other in both texts are
+joined to the longest equal run, which goes once its bytes have been compared with
+the earlier ones.  The first occurrence of every line stays, and so does a line that
+repeats alone.
+
+Edge cases: a null text stays null and an empty one stays empty; a text that repeats
+earlier ones from end to end becomes empty; blank lines count as lines; rows that
+share an id and a text are one document, so repeated rows are edited alike; a null id
+comes after all others; an empty table gives an empty result; all columns are
+returned.
 """
 
 from __future__ import annotations
@@ -21,65 +22,78 @@ from pyspark.sql import functions as F
 from shoplake.llm.stored import stored
 from shoplake.session import read_table
 
-WINDOW = 2       # lines that the rolling hash covers
-CHUNK_LINES = 4  # mean length of a chunk in lines
 
-
-def chunks(texts: DataFrame, window: int = WINDOW, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """``key`` and ``text`` to ``key``, ``start`` (from 0), ``end`` and ``hash`` of every chunk of several lines."""
+def line_pairs(texts: DataFrame) -> DataFrame:
+    """``key`` and ``text`` to ``key``, ``start`` (from 0) and ``hash`` of every two neighbouring lines."""
     split = texts.where(F.col("text").contains("\n")).select("key", F.transform(
         F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines"))
-    n = F.size("lines")
-    ends = F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | (
-        F.pmod(F.xxhash64(*(F.get("lines", i - 1 - k) for k in range(window))), F.lit(chunk_lines)) == 0))
-    spans = F.transform("ends", lambda end, i: F.struct(
-        F.coalesce(F.get("ends", i - 1), F.lit(0)).alias("start"), end.alias("end")))
-    return (split.select("key", "lines", ends.alias("ends"))
-            .select("key", "lines", F.inline(spans)).where("end - start > 1")
-            .select("key", "start", "end",
-                    F.xxhash64(F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start"))).alias("hash")))
-
-
-def repeated_chunks(texts: DataFrame, **sizes) -> DataFrame:
-    """``key``, ``start`` and ``end`` of every chunk whose bytes also occur earlier."""
-    found = chunks(texts, **sizes)
-    firsts = (found.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("hash", "first"))
-    repeats = found.join(firsts, "hash").select(
-        "key", F.struct("start", "end", "hash", (F.col("first") == F.struct("key", "start")).alias("first")).alias("at"))
-    wanted = repeats.groupBy("key").agg(F.collect_set("at").alias("at"))
-    in_text = texts.join(wanted, "key").select("key", F.split("text", "\n").alias("lines"), F.inline("at"))
-    in_text = stored(in_text.select("key", "start", "end", "hash", "first", F.array_join(
-        F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start")), "\n").alias("chunk")), "line_chunks")
-    originals = in_text.where("first").select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
-    return in_text.where("not first").join(originals, "hash").where("chunk = original").select("key", "start", "end")
-
-
-def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **sizes) -> DataFrame:
-    """``docs`` in the struct ``row`` without repeated chunks, and ``removed``, their number of lines."""
+    pairs = F.transform(F.slice("lines", 2, F.size("lines")), lambda line, i: F.struct(
+        i.alias("start"), F.xxhash64(F.get("lines", i), line).alias("hash")))
+    return split.select("key", F.inline(pairs))
+
+
+def repeated_runs(texts: DataFrame) -> DataFrame:
+    """``key``, ``start`` and ``size`` of the longest runs of lines whose hashes also occur
+    earlier, with the ``source`` (a key) and the line ``at`` which they start there."""
+    pairs = line_pairs(texts)
+    firsts = stored(pairs.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
+                    .where("n > 1").select("hash", "first"), "line_pairs")
+    repeats = pairs.join(firsts, "hash").where(F.struct("key", "start") != F.col("first")).groupBy("key").agg(
+        F.sort_array(F.collect_set(F.struct("start", F.col("first.key").alias("source"),
+                                            F.col("first.start").alias("at")))).alias("pairs"))
+
+    def begins(i):
+        pair, last = F.get("pairs", i), F.get("pairs", i - 1)
+        return (i == 0) | (pair["start"] != last["start"] + 1) | (pair["at"] != last["at"] + 1) | (
+            pair["source"] != last["source"])
+
+    runs = F.transform("begins", lambda begin, i: F.struct(
+        F.get("pairs", begin).alias("pair"),
+        (F.coalesce(F.get("begins", i + 1), F.size("pairs")) - begin + 1).alias("size")))
+    return (repeats.select("key", "pairs", F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), begins).alias("begins"))
+            .select("key", F.inline(runs)).select("key", "pair.*", "size"))
+
+
+def earlier_lines(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The lines ``earlier`` that each run repeats, by ``source``, ``at`` and ``size``."""
+    wanted = runs.groupBy(F.col("source").alias("key")).agg(F.collect_set(F.struct("at", "size")).alias("wanted"))
+    return (texts.join(wanted, "key").select("key", F.split("text", "\n").alias("lines"), F.inline("wanted"))
+            .select(F.col("key").alias("source"), "at", "size", F.array_join(
+                F.slice("lines", F.col("at") + 1, F.col("size")), "\n").alias("earlier"))
+            .dropDuplicates(["source", "at", "size"]))
+
+
+def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` in the struct ``row`` without repeated runs of lines, and ``removed``, their number of lines."""
     key = F.struct(docs[id_column].isNull().alias("no_id"), docs[id_column].alias("id"),
                    F.xxhash64(docs[text_column]).alias("text_hash"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
     texts = docs.select(key.alias("key"), docs[text_column].alias("text"))
-    gone = repeated_chunks(texts, **sizes).groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("gone"))
-    lines, text = F.split(F.col("row")[text_column], "\n"), F.col("row")[text_column]
-    marked = rows.join(gone, "key", "left").select("row", "gone", F.when(F.col("gone").isNotNull(), lines).alias("lines"))
-    after = F.array_append("gone", F.struct(F.size("lines").alias("start"), F.size("lines").alias("end")))
-
-    def before(span, i):
-        """The lines between the span and the one before it."""
+    runs = stored(repeated_runs(texts), "line_runs")
+    found = runs.join(stored(earlier_lines(texts, runs), "earlier_lines"), ["source", "at", "size"]).groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("start", "size", "earlier"))).alias("found"))
+    text = F.col("row")[text_column]
+    split = rows.join(found, "key", "left").select(
+        "row", "found", F.when(F.col("found").isNotNull(), F.split(text, "\n")).alias("lines"))
+    equal = F.filter("found", lambda run: F.array_join(
+        F.slice("lines", run["start"] + 1, run["size"]), "\n") == run["earlier"])
+    gone = F.transform(equal, lambda run: F.struct(run["start"].alias("start"), (run["start"] + run["size"]).alias("end")))
+    marked = split.select("row", "lines", F.array_append(
+        gone, F.struct(F.size("lines").alias("start"), F.size("lines").alias("end"))).alias("gone"))
+
+    def before(run, i):
+        """The lines between the run and the one before it, which may share a line."""
         last = F.coalesce(F.get("gone", i - 1)["end"], F.lit(0))
-        return F.slice("lines", last + 1, span["start"] - last)
+        return F.slice("lines", last + 1, F.greatest(run["start"] - last, F.lit(0)))
 
-    kept = F.array_join(F.flatten(F.transform(after, before)), "\n")
-    return marked.select(
-        F.col("row").withField(text_column, F.when(F.col("gone").isNull(), text).otherwise(kept)).alias("row"),
-        F.aggregate(F.coalesce("gone", F.array().cast("array<struct<start:int,end:int>>")), F.lit(0).cast("bigint"),
-                    lambda n, s: n + s["end"] - s["start"]).alias("removed"))
+    kept = marked.select("row", "lines", F.flatten(F.transform("gone", before)).alias("kept"))
+    return kept.select(
+        F.col("row").withField(text_column, F.when(F.col("lines").isNull(), text).otherwise(
+            F.array_join("kept", "\n"))).alias("row"),
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines") - F.size("kept")).cast("bigint").alias("removed"))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text without repeated chunks of lines, and how many lines went."""
+    """Every document's text without repeated runs of lines, and how many lines went."""
     edited = remove_repeated(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return edited.select("row.doc_id", F.col("removed").alias("n_removed_lines"), "row.text")

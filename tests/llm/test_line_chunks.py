@@ -9,38 +9,23 @@ from pyspark.sql import functions as F
 from shoplake.llm import line_chunks
 
 
-def removed_by_hand(spark, rows, window=2, chunk_lines=4):
-    """Texts after removal, by walking the chunks in order of id and position."""
-    docs = {}
-    for doc_id, text in rows:
-        docs[(doc_id is None, doc_id or 0, text or "")] = (doc_id, text)
-    lines = sorted({line for _, text in rows for line in (text or "").split("\n")})
-    pairs = spark.createDataFrame([(a, b) for a in lines for b in [None, *lines]], "a string, b string")
-    hashed = {(r.a, r.b): r.cut for r in pairs.select("a", "b", (F.pmod(
-        F.xxhash64(F.xxhash64("a"), F.when(F.col("b").isNotNull(), F.xxhash64("b"))), F.lit(chunk_lines)) == 0)
-        .alias("cut")).collect()}
+def removed_by_hand(spark, rows):
+    """Texts after removal, by walking the pairs of lines in order of id, text hash and position."""
+    texts = spark.createDataFrame([(text,) for _, text in rows], "text string")
+    hashes = dict(texts.select("text", F.xxhash64("text")).collect())
+    docs = {(doc_id is None, doc_id or 0, hashes[text]): (doc_id, text) for doc_id, text in rows}
     seen, out = set(), {}
-    for key in sorted(docs):
-        doc_id, text = docs[key]
-        if text is None:
-            out[(doc_id, text)] = None
-            continue
-        kept, chunk, before = [], [], None
-        parts = text.split("\n")
-        for i, line in enumerate(parts):
-            chunk.append(line)
-            if hashed[(line, before)] or i == len(parts) - 1:
-                if len(chunk) == 1 or tuple(chunk) not in seen:
-                    kept += chunk
-                if len(chunk) > 1:
-                    seen.add(tuple(chunk))
-                chunk = []
-            before = line
-        out[(doc_id, text)] = "\n".join(kept)
+    for doc_id, text in (docs[key] for key in sorted(docs)):
+        lines, gone = (text or "").split("\n"), set()
+        for i, pair in enumerate(zip(lines, lines[1:])):
+            if pair in seen:
+                gone |= {i, i + 1}
+            seen.add(pair)
+        out[(doc_id, text)] = text and "\n".join(line for i, line in enumerate(lines) if i not in gone)
     return out
 
 
-def test_equals_a_walk_over_the_chunks(spark):
+def test_equals_a_walk_over_the_lines(spark):
     rng = random.Random(5)
     pool = [f"line {i}" for i in range(12)] + ["", " ", "é"]
     passage = "\n".join(f"shared {i}" for i in range(9))
@@ -55,7 +40,16 @@ def test_equals_a_walk_over_the_chunks(spark):
     for r in got:
         assert r.text == want[rows[r.row]], r
         assert r.key == "clash"
-    assert sum(r.removed for r in got) > 20
+    assert sum(r.removed for r in got) > 100
+
+
+def test_short_passages_between_other_lines_go(spark):
+    texts = [f"{a} one\n{a} two\nshared {n} a\nshared {n} b\n{a} three" for n in range(30) for a in (f"x{n}", f"y{n}")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.row.doc_id: (r.row.text, r.removed) for r in line_chunks.remove_repeated(docs).collect()}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        assert got[i] == (("\n".join(lines[:2] + lines[4:]), 2) if i % 2 else (text, 0))
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
