@@ -34,3 +34,11 @@ def test_each_stage_takes_effect(spark, scratch):
     out = {r.doc_id: r for r in corpus_pipeline.as_tokens(spark, docs, scratch).collect()}
     assert set(out) == set(kept["decontamination"])
     assert all(len(r.ids) > 50 for i, r in out.items() if i != 23)
+
+
+def test_copies_of_several_lines_leave_no_fragments(spark):
+    rng = random.Random(6)
+    texts = ["\n".join(f"line {rng.randrange(10**9)}" for _ in range(rng.randrange(2, 15))) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts * 3)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_lines(spark, docs, "").collect()}
+    assert left == dict(enumerate(texts))
