@@ -1,15 +1,16 @@
 """Personal data, and the terms around it that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
-Each value found is a protected entity.  How often a term stands near an entity,
-and in how many documents it stands at all, tells how much it reveals: its
+Each value found is a protected entity.  In how many documents a term stands together
+with an entity, and in how many it stands at all, tells how much it reveals: its
 pointwise mutual information with the entity, as a share of the entity's own
-information content.  A term that reveals ``DISCLOSURE`` of an entity in at least
-``SUPPORT`` different contexts becomes a span of its own kind near that entity.
+information content.  A term that reveals ``DISCLOSURE`` of an entity becomes a span
+of its own kind wherever it stands in a document that holds the entity.  Values that
+occur once are judged too: what gives them away are terms found almost nowhere else.
 ``sanitise`` puts the kind in place of every span.
 
 Edge cases: a null text counts as an empty one without spans; repeated rows are
-searched alike, and equal contexts count once, so copies make no term telling;
+searched alike, and equal texts count once, so copies make no term telling;
 spans of different kinds may overlap; an empty table gives an empty result.
 """
 
@@ -30,9 +31,10 @@ from shoplake.llm.stored import batch_texts, stored
 from shoplake.session import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
-NEAR = 100          # characters of context on either side of an entity
 DISCLOSURE = 0.9
-SUPPORT = 3
+#: Documents of average content added to those that hold a term, so that a rare term which
+#: stands beside a common value by chance does not count as telling.
+PRIOR = 0.5
 COUNTED = 4_000_000  # words of documents that a task counts before it hands them on
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -79,48 +81,51 @@ def spans_of(text: str) -> list[Span]:
     return sorted(found)
 
 
-def contexts_of(text: str, spans: list[Span]) -> Iterator[tuple[int, int, int, int, str]]:
-    """Entity, context, start, end and word of every term near a span."""
-    for start, kind, end in spans:
-        low, high = max(0, start - NEAR), min(len(text), end + NEAR)
-        value = text[start:end].lower() if kind == 0 else NOT_DIGIT.sub("." if kind == 1 else "", text[start:end])
-        entity = xxhash.xxh64_intdigest(f"{KINDS[kind]}:{value}")
-        context = xxhash.xxh64_intdigest(text[low:high].encode("utf-8", "replace"))
-        for m in WORD.finditer(text, low, high):
-            cut = (m.start() == low > 0 and text[low - 1].isalnum()) or (
-                m.end() == high < len(text) and text[high].isalnum())
-            if not cut and all(m.end() <= a or m.start() >= b for a, _, b in spans):
-                yield entity, context, m.start(), m.end(), m[0]
+def entities_of(text: str, spans: list[Span]) -> set[int]:
+    """A hash for each different value among the spans."""
+    def value(start: int, kind: int, end: int) -> str:
+        return text[start:end].lower() if kind == 0 else NOT_DIGIT.sub("." if kind == 1 else "", text[start:end])
+
+    return {xxhash.xxh64_intdigest(f"{KINDS[span[1]]}:{value(*span)}") for span in spans}
+
+
+def terms_of(text: str, spans: list[Span], words: shingles.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word of ``text`` that touches no span."""
+    starts, ends = np.array([m.span() for m in WORD.finditer(text)], "int64").reshape(-1, 2).T
+    before = np.searchsorted([a for a, _, _ in spans], ends)
+    free = np.maximum.accumulate([0, *(b for _, _, b in spans)])[before] <= starts
+    starts, ends = starts[free], ends[free]
+    data = [text[a:b].encode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
+    bounds = np.cumsum([0, *map(len, data)])
+    hashes, _ = shingles.shingles(*words(np.frombuffer(b"".join(data), "uint8"), bounds), 1)
+    return hashes.view("int64"), starts, ends
 
 
 def by_form(docs: DataFrame, text_column: str, keep: list[str]) -> DataFrame:
-    """``row`` (the columns to keep), ``spans`` and ``terms`` near them for each row of ``docs``."""
+    """``row`` (the columns to keep) and ``spans`` for each row of ``docs``; where there are
+    spans, also the ``entities`` and all ``terms`` of the text, and its hash ``content``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shingles.Words(shingles.PUNCTUATION)
+        words, none = shingles.Words(shingles.PUNCTUATION), np.empty(0, "int64")
         for batch in batches:
-            spans, terms = [], []
+            spans, entities, terms, content = [], [], [], []
             for text in batch["text"].to_pylist():
                 found = spans_of(text or "")
                 spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])
-                terms.append(list(contexts_of(text, found)) if found else [])
-            flat = [t for some in terms for t in some]
-            data = [t[4].encode("utf-8", "replace") for t in flat]
-            bounds = np.cumsum([0, *map(len, data)])
-            hashes, _ = shingles.shingles(*words(np.frombuffer(b"".join(data), "uint8"), bounds), 1)
-            entity, context = (np.array([t[i] for t in flat], "uint64").view("int64") for i in (0, 1))
+                entities.append(np.array(list(entities_of(text, found)), "uint64").view("int64") if found else none)
+                terms.append(terms_of(text, found, words) if found else (none,) * 3)
+                content.append(xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) if found else 0)
             values = pa.StructArray.from_arrays(
-                [pa.array(entity), pa.array(context), pa.array(hashes.view("int64")),
-                 pa.array([t[2] for t in flat], pa.int64()), pa.array([t[3] for t in flat], pa.int64())],
-                ["entity", "context", "term", "start", "end"])
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, terms)]), pa.int32()), values)
+                [pa.array(np.concatenate([none, *(t[i] for t in terms)])) for i in range(3)], ["term", "start", "end"])
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(t[0]) for t in terms)]), pa.int32()), values)
             kinds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(spans, kinds), lists], ["row", "spans", "terms"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], pa.array(spans, kinds), pa.array(entities, pa.list_(pa.int64())), lists,
+                 pa.array(np.array(content, "uint64").view("int64"))], ["row", "spans", "entities", "terms", "content"])
 
     rows = docs.select(F.struct(*(docs[c] for c in keep)).alias("row"), docs[text_column].alias("text"))
-    span = "array<struct<kind:string,start:bigint,end:bigint>>"
-    term = "array<struct<entity:bigint,context:bigint,term:bigint,start:bigint,end:bigint>>"
-    schema = T.StructType([rows.schema["row"], T.StructField("spans", T._parse_datatype_string(span)),
-                           T.StructField("terms", T._parse_datatype_string(term))])
+    schema = T.StructType([rows.schema["row"], *T._parse_datatype_string(
+        "spans array<struct<kind:string,start:bigint,end:bigint>>, entities array<bigint>, "
+        "terms array<struct<term:bigint,start:bigint,end:bigint>>, content bigint")])
     return rows.mapInArrow(run, schema)
 
 
@@ -144,15 +149,28 @@ def document_counts(docs: DataFrame, text_column: str) -> DataFrame:
     return rows.mapInArrow(run, "term long, count long").groupBy("term").agg(F.sum("count").alias("count"))
 
 
-def telling_terms(terms: DataFrame, counts: DataFrame, documents: int) -> DataFrame:
-    """``entity`` and ``term`` of every term that reveals enough of an entity."""
-    met = terms.select("entity", "term", "context").distinct()
-    pairs = met.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
-    entities = met.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("contexts"))
-    given_term = F.least(F.col("together") / F.col("count"), F.lit(1.0))
-    information = F.log(F.lit(float(documents + 1)) / F.least("contexts", F.lit(documents)))
-    return (pairs.join(counts, "term").join(entities, "entity")
-            .where(information + F.log(given_term) >= DISCLOSURE * information).select("entity", "term"))
+def telling_terms(found: DataFrame, counts: DataFrame, documents: int) -> DataFrame:
+    """``number`` (of a document) and ``term`` of every term that reveals enough of an entity in the document."""
+    entities = found.select("number", "content", F.explode("entities").alias("entity"))
+    held = entities.select("entity", "content").distinct().groupBy("entity").agg(F.count("*").alias("texts"))
+    # Values that stand in one text only have the same telling terms, so they count as one.
+    entities = entities.join(stored(held, "entities"), "entity").select(
+        "number", "content", "texts", F.when(F.col("texts") == 1, F.col("content")).otherwise(F.col("entity"))
+        .alias("entity")).distinct()
+
+    def tells(together):
+        chance = F.least(F.col("texts") / F.lit(documents + 1.0), F.lit(1.0))
+        given_term = F.least((together + PRIOR * chance) / (F.col("count") + PRIOR), F.lit(1.0))
+        return F.log(given_term) >= (1 - DISCLOSURE) * F.log(chance)
+
+    terms = found.select("number", F.explode(F.array_distinct("terms.term")).alias("term")).join(
+        stored(counts, "term_counts"), "term")
+    # A term stands together with an entity in no more texts than hold the entity.
+    pairs = stored(terms.join(entities, "number").where(tells(F.col("texts"))), "entity_terms")
+    telling = (pairs.select("entity", "term", "texts", "count", "content").distinct()
+               .groupBy("entity", "term", "texts", "count").agg(F.count("*").alias("together"))
+               .where(tells(F.col("together"))).select("entity", "term"))
+    return pairs.join(telling, ["entity", "term"]).select("number", "term").distinct()
 
 
 def private_spans(docs: DataFrame, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -161,12 +179,12 @@ def private_spans(docs: DataFrame, text_column: str = "text", keep: list[str] |
     batch_texts(docs.sparkSession)
     found = by_form(docs, text_column, docs.columns if keep is None else keep)
     found = stored(found.withColumn("number", F.monotonically_increasing_id()), "private_spans")
-    terms = found.select("number", F.inline("terms"))
-    telling = telling_terms(terms, document_counts(docs, text_column), found.count())
-    near = terms.join(telling, ["entity", "term"]).groupBy("number").agg(F.sort_array(F.collect_set(F.struct(
-        F.lit("term").alias("kind"), "start", "end"))).alias("near"))
-    return found.join(near, "number", "left").select("row", F.concat(
-        "spans", F.coalesce("near", F.expr("cast(array() as array<struct<kind:string,start:bigint,end:bigint>>)")))
+    telling = telling_terms(found, document_counts(docs, text_column), found.count())
+    places = found.select("number", F.inline("terms")).join(telling, ["number", "term"])
+    marked = places.groupBy("number").agg(F.sort_array(F.collect_list(F.struct(
+        F.lit("term").alias("kind"), "start", "end"))).alias("marked"))
+    return found.join(marked, "number", "left").select("row", F.concat(
+        "spans", F.coalesce("marked", F.expr("cast(array() as array<struct<kind:string,start:bigint,end:bigint>>)")))
         .alias("spans"))
 
 

@@ -58,5 +58,18 @@ def test_terms_that_give_an_entity_away(spark):
     assert clean[75] is None and clean[76] == "" and clean[77] == "plain"
 
 
+def test_rare_terms_give_a_value_away_that_occurs_once(spark):
+    rng = random.Random(3)
+    filler = lambda: " ".join(rng.choice(["there", "where", "thing", "other", "again"]) for _ in range(60))
+    texts = [f"Zebulon writes from zeb@mail.example.com {filler()} says Zebulon"]
+    texts += [f"{filler()} someone writes from office@mail.example.com {filler()} word{i}" for i in range(60)]
+    texts += [f"{filler()} someone says and writes from home {filler()}" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.row.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "term"]
+           for r in personal_data.private_spans(docs).collect()}
+    assert got.pop(0) == [(0, 7), (len(texts[0]) - 7, len(texts[0]))]
+    assert not any(got.values())
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert personal_data.private_spans(spark.createDataFrame([], "text string")).count() == 0
