@@ -2,7 +2,7 @@
 
 A URL's tokens are its host's labels and domains, the parts of its path and the
 names of its query's parameters.  FP-growth finds the combinations of tokens that
-often come with a bad label; those with enough support, confidence and lift become
+often come with a bad label; those with enough pages, support, confidence and lift become
 block rules.  Rules are matched by an inverted index from token to rule: a URL
 meets a rule when it meets all of the rule's tokens.  Fixed rules come first, and
 of these the longest that fits.
@@ -24,6 +24,7 @@ from shoplake.llm.stored import stored
 from shoplake.session import read_table
 
 SUPPORT = 0.001    # share of the labelled pages that a combination must cover
+LEAST_PAGES = 3    # bad pages that a combination must cover, however few are labelled
 CONFIDENCE = 0.6   # share of a combination's pages that must be bad
 LIFT = 1.5         # times as many bad pages as among all labelled ones
 BAD = "label=bad"
@@ -69,12 +70,15 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE,
-               lift: float = LIFT) -> DataFrame:
+               lift: float = LIFT, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``url`` and ``bad`` to ``rule`` (its number), ``tokens`` and ``confidence``; no rule contains another."""
     label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
     baskets = stored(labelled.select(F.concat(url_tokens(F.col("url")), label).alias("items")), "url_tokens")
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    found = (model.associationRules.where((F.col("consequent") == F.array(F.lit(BAD))) & (F.col("lift") >= lift))
+    # Half a page less, so that rounding never asks for one more.
+    least = (least_pages - 0.5) / max(baskets.count(), 1)
+    model = FPGrowth(itemsCol="items", minSupport=min(max(support, least), 1.0), minConfidence=confidence).fit(baskets)
+    found = (model.associationRules.where((F.col("consequent") == F.array(F.lit(BAD))) & (F.col("lift") >= lift)
+                                          & (F.col("support") >= least))
              .select(F.sort_array("antecedent").alias("tokens"), "confidence"))
     found = stored(found.withColumn("rule", F.xxhash64("tokens")), "url_rules")
     shorter = found.select(F.col("rule").alias("other"), F.col("tokens").alias("fewer"))

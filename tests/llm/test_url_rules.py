@@ -52,6 +52,15 @@ def test_a_mined_rule_contains_no_other(spark):
     assert [r.tokens for r in rules] == [["path=x"]]
 
 
+def test_one_or_two_bad_pages_make_no_rule(spark):
+    def rules(bad, good):
+        urls = [(f"http://bad.org/{i}", True) for i in range(bad)] + [(f"http://good.org/{i}", False) for i in range(good)]
+        return [r.tokens for r in url_rules.mine_rules(spark.createDataFrame(urls, "url string, bad boolean")).collect()]
+
+    assert rules(1, 50) == rules(2, 50) == rules(1, 1) == []
+    assert rules(3, 50) == [["host=bad.org"]]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "page_id long, url string, bad boolean")
     some = spark.createDataFrame([(1, "http://a.org/", False)], "page_id long, url string, bad boolean")
