@@ -1,6 +1,7 @@
 """License scan: an exact set-similarity join of text blocks with license templates.
 
-A block is a line of a text.  The templates are a short list, so the join runs
+A block is a line of a text, or as many neighbouring words as the longest template has,
+so a notice is also found where it is wrapped over several lines.  The templates are a short list, so the join runs
 inside each row, against an index that is part of the plan: nothing is shuffled.
 Tokens are ordered by how many documents of the corpus hold them, rarest first.  A block that holds the share ``threshold`` of a
 template's tokens must hold one of the template's first
@@ -101,28 +102,48 @@ def scan(docs: DataFrame, text_column: str = "text", phrases: tuple[Phrase, ...]
     """One row for each row of ``docs``, which it keeps whole in the struct ``row``.
 
     Adds ``n_words``; ``places``, with ``at`` (the first word's number from 0) and
-    ``label`` of every phrase found; and ``notices``, with ``block`` (the line's
-    number from 0), ``label`` and ``share`` of every template that a line holds.
+    ``label`` of every phrase found; and ``notices``, with ``block`` (the number from 0
+    of a line with a rare word of the notice), ``label`` and ``share`` of every template
+    that the line holds, alone or with the words around it.
     """
     ordered = order_templates(docs, text_column, templates, threshold)
+    longest = max(len([w for w in re.split(NOT_WORD, t.text) if w]) for t in templates)
     prefixes = literals(sorted({w for t in ordered for w in t.prefix}))
     split = docs.select(F.struct("*").alias("row"), F.lower(F.coalesce(text_column, F.lit(""))).alias("text")).select(
         "row", "text", F.split("text", NOT_WORD).alias("tokens"))
-    lines = F.transform(F.split("text", "\n"), lambda line, i: F.struct(
-        i.alias("block"), F.split(line, NOT_WORD).alias("tokens")))
-    candidates = F.filter(lines, lambda x: F.arrays_overlap(x["tokens"], prefixes))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.split(line, NOT_WORD))
     rows = split.select(
         "row", count_words(F.col("tokens")).alias("n_words"), phrase_words(F.col("tokens"), phrases).alias("words"),
-        F.when(F.arrays_overlap("tokens", prefixes), candidates).otherwise(F.array()).alias("blocks"))
+        F.when(F.arrays_overlap("tokens", prefixes), lines).otherwise(F.array()).alias("lines"))
+    numbered = F.transform("lines", lambda tokens, i: F.struct(i.alias("block"), tokens.alias("tokens")))
+    candidates = F.filter(numbered, lambda x: F.arrays_overlap(x["tokens"], prefixes))
+    rows = rows.select("row", "n_words", "words", F.transform(candidates, lambda x: x.withField(
+        "around", words_around(F.col("lines"), x["block"], longest))).alias("blocks"))
     index = F.array(*(F.struct(
         F.lit(t.label).alias("label"), literals(t.tokens).alias("tokens"), literals(t.prefix).alias("prefix"),
         F.lit(t.need).alias("need")) for t in ordered))
+
+    def best_share(x: Column, t: Column) -> Column:
+        """The largest share of a template in the line or in neighbouring words; null if none holds enough."""
+        starts = F.sequence(F.lit(1), F.greatest(F.size(x["around"]) - longest + 1, F.lit(1)))
+        pieces = F.concat(F.array(x["tokens"]), F.transform(starts, lambda i: F.slice(x["around"], i, longest)))
+        return F.array_max(F.transform(F.filter(pieces, lambda p: holds(p, t)), lambda p: (
+            F.size(F.array_intersect(t["tokens"], p)) / F.size(t["tokens"]))))
+
     notices = F.flatten(F.transform("blocks", lambda x: F.transform(
-        F.filter(index, lambda t: holds(x["tokens"], t)),
-        lambda t: F.struct(x["block"].alias("block"), t["label"].alias("label"),
-                           (F.size(F.array_intersect(t["tokens"], x["tokens"])) / F.size(t["tokens"])).alias("share")))))
+        F.filter(index, lambda t: holds(x["tokens"], t) | holds(x["around"], t)),
+        lambda t: F.struct(x["block"].alias("block"), t["label"].alias("label"), best_share(x, t).alias("share")))))
     return rows.select("row", "n_words", phrase_places(F.col("words"), phrases).alias("places"),
-                       notices.alias("notices"))
+                       F.filter(notices, lambda n: n["share"].isNotNull()).alias("notices"))
+
+
+def words_around(lines: Column, at: Column, longest: int) -> Column:
+    """The words of line ``at`` with those before and after it that a notice of ``longest`` words can reach."""
+    near = longest - 1
+    words = lambda start, size: F.filter(F.flatten(F.slice(lines, start, size)), lambda w: w != "")
+    before = words(F.greatest(at - near, F.lit(0)) + 1, F.least(at, F.lit(near)))
+    return F.concat(F.reverse(F.slice(F.reverse(before), 1, near)), words(at + 1, F.lit(1)),
+                    F.slice(words(at + 2, F.lit(near)), 1, near))
 
 
 def holds(tokens: Column, template: Column) -> Column:
@@ -161,7 +182,7 @@ def phrase_places(words: Column, phrases: tuple[Phrase, ...]) -> Column:
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices of every document, with a score of 1 for a phrase
-    and else the largest share of a notice that one line holds."""
+    and else the largest share of a notice that a block holds."""
     found = scan(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     labels = F.array_distinct("places.label")
     return found.select(
