@@ -8,12 +8,11 @@ chance, estimates a pair's similarity; what may reach the threshold is verified
 on the full shingle sets.
 
 Documents with equal sets are one class from the start, so copies cost nothing.
-Members of a band are compared with its smallest id, not with each other.  Where
-a band still holds several components after that, its members are compared with
-their nearest ones, and at last all its pairs across components are estimated in
-blocks, so no link between components is lost to the shortcut.  A pair at the threshold shares no band with a chance of 3 in a million.
+Members of a band are compared with its smallest id; where a band still holds several
+components after that, it is searched in full (see ``links``).  A pair at the threshold
+shares no band with a chance of 3 in a million.
 
-Edge cases: a document without text or words is linked with nothing; rows that
+Edge cases: texts are read whole, however long; a document without text or words is linked with nothing; rows that
 share an id are one document, and their links are joined; a row without an id is
 linked with nothing and kept; repeated rows are returned as often as they occur;
 an empty table gives an empty result.
@@ -28,8 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import shingles
-from shoplake.llm.components import connected_components
+from shoplake.llm import links, shingles
 from shoplake.llm.stored import batch_texts, stored
 from shoplake.session import read_table
 
@@ -37,7 +35,6 @@ BUCKETS = 96
 BAND = 4         # registers of 16 bits, so that a band fills a long
 MANTISSA = 10
 MARGIN = 0.2     # below the threshold, about five standard errors of the estimate
-BLOCK = 2000     # members of a band that are compared at once
 
 _FACTORS = np.random.default_rng(7).integers(0, 1 << 63, BUCKETS, dtype="uint64") * np.uint64(2) + np.uint64(1)
 
@@ -74,12 +71,9 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
         words = shingles.Words()
         for batch in batches:
             for at, hashes, bounds in shingles.sets(words, batch["text"], size):
-                sums = [np.cumsum(np.concatenate([np.zeros(1, "uint64"), h]))
-                        for h in (hashes, shingles.mix(hashes + np.uint64(1)))]
-                digests = [(s[bounds[1:]] - s[bounds[:-1]]).view("int64") for s in sums]
                 bands = registers(hashes, bounds).view("int64")
                 yield pa.RecordBatch.from_arrays([
-                    batch["id"].slice(at, len(bands)), pa.array(np.diff(bounds)), *map(pa.array, digests),
+                    batch["id"].slice(at, len(bands)), pa.array(np.diff(bounds)), *map(pa.array, links.digests(hashes, bounds)),
                     pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel()), bands.shape[1]).cast(
                         pa.list_(pa.int64()))], ["id", "n", "set_1", "set_2", "bands"])
 
@@ -100,88 +94,18 @@ def likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
 
     sides = [classes.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("bands").alias(f"bands_{s}"))
              for s in "ab"]
-    near = F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b")
+    near = 100 * F.least("n_a", "n_b") >= round(100 * threshold) * F.greatest("n_a", "n_b")
     return pairs.join(sides[0], "a").join(sides[1], "b").where(near).mapInArrow(run, "a long, b long")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
-    """The ``pairs`` whose full sets are similar enough; ``texts`` has ``id`` and ``text``."""
-    percent = round(100 * threshold)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shingles.Words()
-        for batch in batches:
-            one, other = ([h[b[i]:b[i + 1]] for _, h, b in shingles.sets(words, batch[c], size)
-                           for i in range(len(b) - 1)] for c in ("text_a", "text_b"))
-            shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(one, other)], "int64")
-            union = np.array([len(x) + len(y) for x, y in zip(one, other)], "int64") - shared
-            yield batch.select(["a", "b"]).filter(pa.array((100 * shared >= percent * union) & (shared > 0)))
-
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    used = stored(texts.join(ids, "id"), "pair_texts")
-    a, b = (used.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
-    return pairs.join(a, "a").join(b, "b").mapInArrow(run, "a long, b long")
-
-
-def across_components(members: DataFrame, threshold: float, nearest: bool = False) -> DataFrame:
-    """Likely pairs of different components within each ``band`` and ``bits``: all, or each
-    member's ``nearest`` one alone.
-
-    A large band is cut into blocks by its members' ids; each pair of blocks is a
-    group of its own, so no group holds more than about two blocks.
-    """
-    def run(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        ids, component, block = (group[c].to_numpy() for c in ("id", "component", "block"))
+def likely_members(threshold: float):
+    """The same estimate within a group, for the members' ``bands`` and ``n``."""
+    def screen(group: pa.Table, *_) -> links.Screen:
         regs, n = as_registers(group["bands"].combine_chunks()), group["n"].to_numpy()
-        low, high = group["low"][0].as_py(), group["high"][0].as_py()
-        found = []
-        for i in np.flatnonzero(block == low):
-            once = nearest or low != high  # else the other member brings the pair too
-            other = np.flatnonzero((block == high) & (component != component[i]) & (once | (ids > ids[i])))
-            close = estimate(regs[i], regs[other], np.full(len(other), n[i]), n[other])
-            other = other[close >= (max(close.max(initial=0), threshold - MARGIN) if nearest else threshold - MARGIN)]
-            other = other[:1] if nearest else other
-            found.append(np.stack([np.full(len(other), ids[i]), ids[other]]))
-        a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), "int64")
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    blocked = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-    others = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(
-        F.least(k, F.col("block")).alias("low"), F.greatest(k, F.col("block")).alias("high")))
-    return (blocked.select("*", F.inline(others)).groupBy("band", "bits", "low", "high")
-            .applyInArrow(run, "a long, b long").distinct())
-
-
-def linked_components(members: DataFrame, classes: DataFrame, texts: DataFrame, size: int, threshold: float,
-                      copies: DataFrame | None = None) -> DataFrame:
-    """``id`` and ``component`` of all that is linked with a smaller id.
-
-    ``members`` has the ``id``, ``band``, ``bits``, ``hub`` (smallest id) and
-    ``size`` of every place in a band with several members; ``classes`` has the
-    signatures; ``copies`` has links known beforehand.
-    """
-    pairs = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = verified(stored(likely(pairs, classes, threshold), "pairs"), texts, size, threshold)
-    links = stored((links.unionByName(copies) if copies is not None else links).distinct(), "links")
-    found = connected_components(links)
-
-    # Nearest members first: they join large groups, which leaves few pairs for the last, full round.
-    for nearest in (True, True, False):
-        placed = members.where("size > 2").join(found, "id", "left").withColumn(
-            "component", F.coalesce("component", "id"))
-        mixed = placed.groupBy("band", "bits").agg(
-            F.min("component").alias("least"), F.max("component").alias("most"),
-            F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("same")).where("least < most")
-        mixed = mixed.groupBy("same").agg(F.min(F.struct("band", "bits")).alias("one")).select("one.*")
-        open_bands = placed.join(mixed, ["band", "bits"]).join(classes.select("id", "n", "bands"), "id")
-        more = stored(across_components(open_bands, threshold, nearest), "pairs")
-        if more.isEmpty():
-            break
-        links = stored(links.unionByName(verified(more, texts, size, threshold)), "links")
-        found = connected_components(links)
-    return found
+        return lambda one, others: estimate(
+            regs[one], regs[others], np.full(len(others), n[one]), n[others]) >= threshold - MARGIN
+
+    return screen
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
@@ -191,19 +115,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     batch_texts(docs.sparkSession)
     texts = docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].alias("text"))
     signed = stored(signatures(texts, size), "signatures")
-    alike = ["n", "set_1", "set_2"]
-    known = signed.where("n > 0 and id is not null")
-    leaders = known.groupBy(*alike).agg(F.min("id").alias("leader"))
-    copies = known.join(leaders, alike).where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    # Of texts that share an id, the one with the smallest digest stands for all.
-    classes = known.join(leaders, alike).where("id = leader").select("id", *alike, "bands").dropDuplicates(["id", *alike])
-    bands = classes.select("id", "n", F.posexplode("bands").alias("band", "bits"))
-    hubs = bands.groupBy("band", "bits").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = stored(bands.join(hubs, ["band", "bits"]).select("id", "band", "bits", "hub", "size"), "bands")
-
-    found = linked_components(members, classes, texts.where("id is not null"), size, threshold, copies)
-    return signed.select("id", "n").join(found, "id", "left").select(
-        "id", "n", F.coalesce("component", "id").alias("component"))
+    classes, copies = links.classes_of(signed, "bands")
+    classes = stored(classes, "classes")
+    members = stored(links.with_hubs(classes.select("id", F.posexplode("bands").alias("band", "bits")), "band", "bits"),
+                     "bands")
+    found = links.linked_components(members, ["band", "bits"], lambda pairs: likely(pairs, classes, threshold), texts,
+                                    classes.select("id", "n", "bands"), size, threshold, likely_members(threshold), copies)
+    return links.placed_in(found, signed)
 
 
 def keep_one(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:

@@ -1,14 +1,18 @@
 """Repeated paragraphs: MinHash banding, exact verification and components.
 
-A paragraph is a line with a word.  Paragraphs with equal shingle sets are one
-class; the bands of a class's MinHash values are as many as the wanted recall
-takes.  Classes that collide in a band are verified by the exact Jaccard
-similarity of their sets, and clustered by connected components.  The first
-paragraph of a cluster (smallest document id, then first in its text) stays.
-
-Edge cases: a null or empty text has no paragraph; a document without an id is
-left out; rows that share an id are one document, whose paragraphs are numbered
-alike; an empty table gives an empty result.
+A line of ``least`` words or more is a paragraph.  Shorter lines that follow each other
+without a blank line between them are one paragraph together, if they have as many
+words.  Fewer words are no paragraph: short common lines say nothing about a document.
+
+Paragraphs with equal shingle sets are one class; the bands of a class's MinHash
+values are as many as the wanted recall takes.  Classes that collide in a band are
+verified by the exact Jaccard similarity of their sets, and clustered by connected
+components.  The first paragraph of a cluster (smallest document id, then first in its
+text) stays.
+
+Edge cases: a null or empty text has no paragraph; texts are read whole, however long; a
+document without an id is left out; rows that share an id are one document, whose
+paragraphs are numbered alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import near_duplicates, shingles
+from shoplake.llm import links, shingles
 from shoplake.llm.stored import batch_texts, stored
 from shoplake.session import read_table
 
-ROWS = 2       # MinHash values in a band
+LEAST = 20     # words of a paragraph
+ROWS = 5       # MinHash values in a band; two sets with 0.3 in common share one of 18 bands in 4 cases of 100
 MISSED = 1e-3  # chance that a pair at the threshold shares no band
 
 
@@ -34,8 +39,37 @@ def bands_for(threshold: float, rows: int = ROWS, missed: float = MISSED) -> int
     return math.ceil(math.log(missed) / math.log(1 - threshold ** rows))
 
 
-def banded(paragraphs: DataFrame, size: int, n_bands: int) -> DataFrame:
-    """``doc_id``, ``number`` and ``text`` to both numbers, ``id`` (the set's digest) and ``bands``."""
+def cut(text: str, least: int) -> Iterator[tuple[int, str]]:
+    """The paragraphs of ``text``, each with the number of its first line, from 0."""
+    run, words = [], 0
+    for number, line in enumerate([*text.split("\n"), ""]):
+        count = len(line.split())
+        if run and not 0 < count < least:
+            if words >= least:
+                yield number - len(run), "\n".join(run)
+            run, words = [], 0
+        if count >= least:
+            yield number, line
+        elif count:
+            run.append(line)
+            words += count
+
+
+def paragraphs(texts: DataFrame, least: int) -> DataFrame:
+    """``doc_id`` and ``text`` to one row for each paragraph, with its ``number``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(doc, number, part) for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
+                    for number, part in cut(text or "", least)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 3, (
+                    pa.int64(), pa.int32(), pa.string()))], ["doc_id", "number", "text"])
+
+    return texts.mapInArrow(run, "doc_id long, number int, text string")
+
+
+def banded(paragraphs: DataFrame, size: int, n_bands: int, with_text: bool = False) -> DataFrame:
+    """``doc_id``, ``number`` and ``text`` to both numbers, ``id`` (the set's digest), ``bands`` and, if wanted, ``text``."""
     factors = np.random.default_rng(3).integers(0, 1 << 63, (n_bands, ROWS), dtype="uint64") * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,35 +86,34 @@ def banded(paragraphs: DataFrame, size: int, n_bands: int) -> DataFrame:
                     keys[:, band] = shingles.mix(keys[:, band] + least)
                 rows = pa.array(some + at)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.view("int64").ravel()), n_bands)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(rows), batch["number"].take(rows), pa.array(sums),
-                     lists.cast(pa.list_(pa.int64()))], ["doc_id", "number", "id", "bands"])
+                columns = {"doc_id": batch["doc_id"].take(rows), "number": batch["number"].take(rows), "id": pa.array(sums),
+                           "bands": lists.cast(pa.list_(pa.int64()))}
+                yield pa.RecordBatch.from_pydict(columns | ({"text": batch["text"].take(rows)} if with_text else {}))
 
-    return paragraphs.mapInArrow(run, "doc_id long, number int, id long, bands array<long>")
+    return paragraphs.mapInArrow(run, "doc_id long, number int, id long, bands array<long>" + ", text string" * with_text)
 
 
 def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
-                        threshold: float = 0.8) -> DataFrame:
-    """Every paragraph of a cluster of several: ``doc_id``, ``number`` (its line, from 0), ``first_doc_id`` and
+                        threshold: float = 0.8, least: int = LEAST) -> DataFrame:
+    """Every paragraph of a cluster of several: ``doc_id``, ``number`` (its first line, from 0), ``first_doc_id`` and
     ``first_number`` of the cluster's first one, and whether it is ``kept``."""
-    batch_texts(docs.sparkSession, 5000)
+    batch_texts(docs.sparkSession)
     texts = docs.where(docs[id_column].isNotNull()).select(
         docs[id_column].cast("bigint").alias("doc_id"), docs[text_column].alias("text"))
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-    placed = stored(banded(lines, size, bands_for(threshold)), "paragraphs")
-
-    bands = placed.dropDuplicates(["id"]).select("id", F.posexplode("bands").alias("band", "bits"))
-    hubs = bands.groupBy("band", "bits").agg(F.min("id").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = stored(bands.join(hubs, ["band", "bits"]), "paragraph_bands")
+    placed = stored(banded(paragraphs(texts, least), size, bands_for(threshold)), "paragraphs")
+    members = stored(links.with_hubs(placed.dropDuplicates(["id"]).select("id", F.posexplode("bands").alias("band", "bits")),
+                                     "band", "bits"), "paragraph_bands")
 
     # One place of each colliding class gives its text.
     places = (placed.join(members.select("id").distinct(), "id").groupBy("id")
               .agg(F.min(F.struct("doc_id", "number")).alias("at")).select("id", "at.*"))
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("id", "number")).alias("wanted"))
-    used = texts.join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.inline("wanted"))
-    used = stored(used.select("id", F.get("lines", "number").alias("text")), "paragraph_texts")
-    classes = stored(near_duplicates.signatures(used, size).where("id = set_1").dropDuplicates(["id"]), "signatures")
-    found = near_duplicates.linked_components(members, classes, used.dropDuplicates(["id"]), size, threshold)
+    places = stored(places, "places")
+    holders = texts.join(places.select("doc_id").distinct(), "doc_id")
+    used = banded(paragraphs(holders, least), size, 1, with_text=True).join(places, ["doc_id", "number", "id"])
+    used = stored(used.dropDuplicates(["id"]).select("id", "text"), "paragraph_texts")
+    found = links.linked_components(
+        members, ["band", "bits"], lambda pairs: pairs, used, used.select("id"), size, threshold,
+        lambda *_: lambda one, others: np.ones(len(others), bool), members.sparkSession.createDataFrame([], "a long, b long"))
 
     clustered = placed.select("doc_id", "number", "id").distinct().join(found, "id", "left").select(
         "doc_id", "number", F.coalesce("component", "id").alias("component"))

@@ -6,7 +6,6 @@ import random
 import re
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from shoplake.llm import near_duplicates as near
 
@@ -57,18 +56,20 @@ def test_equals_all_pairs(spark):
     assert sorted(r.doc_id for r in kept if r.doc_id is not None) == sorted({c for c in want.values()})
 
 
-def test_a_band_without_its_smallest_id_in_the_component(spark):
-    """Pairs across components are found in blocks, whatever the smallest id links with."""
-    rng = random.Random(2)
-    regs = np.array([rng.randrange(1 << 12) for _ in range(near.BUCKETS)], "uint16")
-    far = regs.copy()
-    far[4:] += 1
-    rows = [(0, 0, 50, far), *((i, i, 50, regs) for i in range(1, 9))]
-    members = spark.createDataFrame([(i, c, n, r.view("int64").tolist(), 0, 1, 9) for i, c, n, r in rows],
-                                    "id long, component long, n long, bands array<long>, band int, bits long, size long")
-    for size in (9, 9 * near.BLOCK):
-        got = near.across_components(members.withColumn("size", F.lit(size)), 0.8).collect()
-        assert {tuple(sorted(r)) for r in got} == {(a, b) for a in range(1, 9) for b in range(a + 1, 9)}
+def test_one_large_group_of_near_copies(spark):
+    """Copies that differ in ever more words: many pairs lie just below the threshold."""
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(2000)}" for _ in range(80)]
+    rows = []
+    for i in range(700):
+        text = list(base)
+        for _ in range(rng.randrange(14)):
+            text[rng.randrange(80)] = f"v{rng.randrange(10**6)}"
+        rows.append((i * 7 % 700, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = by_hand(rows, 2)
+    assert len(set(want.values())) > 1
+    assert {r.id: r.component for r in near.near_duplicates(docs, size=2).collect()} == want
 
 
 def test_estimates_are_corrected_for_chance():

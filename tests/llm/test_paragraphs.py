@@ -14,7 +14,7 @@ def test_equals_all_pairs(spark):
     docs = [(i, "\n".join(rng.choices(lines, k=rng.randrange(1, 6)))) for i in range(120)]
     docs += [(200, None), (201, ""), (None, lines[0]), docs[0]]
     got = paragraphs.repeated_paragraphs(
-        spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id long, text string, id int")).collect()
+        spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id long, text string, id int"), least=1).collect()
     places = sorted({(i, n, t) for i, text in docs if i is not None and text for n, t in enumerate(text.split("\n"))
                      if t.strip()})
     found = by_hand([(k, t) for k, (_, _, t) in enumerate(places)], 5)
@@ -29,5 +29,12 @@ def test_equals_all_pairs(spark):
     assert len(got) == len(want)
 
 
+def test_paragraphs_are_long_lines_and_runs_of_short_ones():
+    text = "one two three four\none\ntwo\n\nthree\nfour five\nsix seven eight nine ten\n\nend"
+    assert list(paragraphs.cut(text, 3)) == [
+        (0, "one two three four"), (4, "three\nfour five"), (6, "six seven eight nine ten")]
+    assert list(paragraphs.cut(text, 30)) == list(paragraphs.cut("", 1)) == []
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert paragraphs.repeated_paragraphs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
