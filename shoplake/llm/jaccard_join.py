@@ -1,15 +1,15 @@
 """Documents whose sets of word runs have a high Jaccard similarity, by prefixes under several orders.
 
-Put the members of two similar sets in one order, whichever it is: the first few of
-one set are found among the first few of the other.  How many these are follows
-from the threshold and the set's size.  A pair is a candidate only if this holds under
-each of three orders.  The first one puts shingles that many documents have last, so
-that common passages bring few documents together; the other two go by hashes.
+Put the members of two similar sets in one order, whichever it is: the first few of one set
+are found among the first few of the other.  How many these are follows from the threshold
+and the set's size, and taking some more of them makes more of them common.  A pair is a
+candidate only if it has such members in common under each of three orders.
 
-Shared shingles of the first order bring candidates together, short prints of the
-prefixes under the others thin them out, and full sets confirm the links (see ``links``).
-No pair at the threshold is lost.  How common a shingle is only sets the first order, so
-these counts, over all documents, may be rough.
+The first order goes by hashes; its longer prefixes are all that is shuffled.  The second puts
+shingles that few documents have first, within those prefixes, so a document that mostly has
+shingles of its own is out at once, and shared passages bring no documents together.  The third
+goes by other hashes, and is looked up in short prints of each document's prefix.  Full sets confirm
+the links (see ``links``).  No pair at the threshold is lost.
 
 Edge cases: texts are read whole, however long; a document without text or words is
 linked with nothing; rows that share an id are one document, and their links are joined;
@@ -19,96 +19,99 @@ occur; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import links, shingles
+from shoplake.llm.components import connected_components
 from shoplake.llm.stored import batch_texts, stored
 from shoplake.session import read_table
 
-COMMON = 1 << 17   # shingles that the first order puts last, at most: 1 MB for each task
-SHARE = 1e-3       # of the documents, beyond which a shingle is common
-HELD = 1 << 22     # counters that a task keeps
+FURTHER = 10  # one in so many members is taken beyond the shortest prefix, and one more is in common for each
+SECOND = np.uint64(0x9E3779B97F4A7C15)
 
-#: A member's place in an order, as a number.
-Order = Callable[[np.ndarray], np.ndarray]
 
+def ordered(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The members of each set by another order than that of the hashes themselves."""
+    return hashes[np.lexsort((shingles.mix(hashes * SECOND), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))))]
 
-def by_hash(factor: int) -> Order:
-    return lambda hashes: shingles.mix(hashes * np.uint64(factor))
 
+def prefixes(members: np.ndarray, bounds: np.ndarray, percent: int, further: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The first of the ordered ``members`` of each set, and their bounds.
 
-def common_last(common: np.ndarray) -> Order:
-    """``common`` is in ascending order."""
-    def place(hashes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(common, hashes), max(len(common) - 1, 0))
-        known = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
-        return (hashes >> np.uint64(1)) | (known.astype("uint64") << np.uint64(63))
-
-    return place
-
-
-def prefixes(hashes: np.ndarray, bounds: np.ndarray, order: Order, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first members of each set under ``order``, one of which any similar set has among its own."""
-    sizes = np.diff(bounds)
-    counts = np.where(sizes > 0, sizes + percent * -sizes // 100 + 1, 0)
-    ranked = hashes[np.lexsort((order(hashes), np.repeat(np.arange(len(sizes)), sizes)))]
-    ends = np.concatenate([[0], np.cumsum(counts)])
-    return ranked[np.arange(ends[-1]) + np.repeat(bounds[:-1] - ends[:-1], counts)], ends
-
-
-def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
-    """The shingles that more than about ``SHARE`` of all documents have, in ascending order.
-
-    A task that runs out of counters drops its rarest shingles.
+    Two sets with ``percent`` of their members in common share one of these; with ``further``, they share one more
+    for every ``further`` members of the smaller set.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, held, counts, fresh, rows = shingles.Words(), np.empty(0, "uint64"), np.empty(0, "int64"), [], 0
+    sizes = np.diff(bounds)
+    counts = np.where(sizes > 0, sizes + percent * -sizes // 100 + 1 + (sizes // further if further else 0), 0)
+    ends = np.concatenate([[0], np.cumsum(np.minimum(counts, sizes))])
+    return members[np.arange(ends[-1]) + np.repeat(bounds[:-1] - ends[:-1], np.diff(ends))], ends
 
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            both, place = np.unique(np.concatenate([held, *fresh]), return_inverse=True)
-            sums = np.bincount(place, np.concatenate([counts, np.ones(len(place) - len(held))])).astype("int64")
-            often = sums >= (np.partition(sums, -HELD)[-HELD] + 1 if len(sums) > HELD else 1)
-            return both[often], sums[often]
 
-        for batch in batches:
-            rows += len(batch)
-            for _, hashes, _ in shingles.sets(words, batch["text"], size):
-                fresh.append(hashes)
-                if sum(map(len, fresh)) > HELD:
-                    held, counts = merged()
-                    fresh = []
-        held, counts = merged()
-        some = counts >= max(2, rows * SHARE / 2)
-        yield pa.RecordBatch.from_arrays([pa.array(held[some].view("int64")), pa.array(counts[some])], ["hash", "n"])
-
-    counted = stored(texts.select("text").mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")),
-                     "common_shingles")
-    often = counted.where(F.col("n") > SHARE * texts.count()).orderBy(F.desc("n"), "hash").limit(COMMON)
-    return np.sort(often.select("hash").toArrow()["hash"].to_numpy().view("uint64"))
-
-
-def signatures(texts: DataFrame, size: int, percent: int, orders: list[Order]) -> DataFrame:
-    """``id`` and ``text`` to ``id``, ``n`` (set size), ``set_1`` and ``set_2`` (digests of the set), ``first`` (its
-    prefix under the first order) and ``prints`` (16 bits of each member of its prefixes under the others)."""
+def signatures(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id`` and ``text`` to ``id``, ``n`` (set size), ``set_1`` and ``set_2`` (digests of the set), ``first`` (its longer
+    prefix by hashes), ``first_prints`` (16 bits of each of its members) and ``prints`` (of each member of its prefix by the
+    other order)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shingles.Words()
         as_lists = lambda values, ends: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
         for batch in batches:
             for at, hashes, bounds in shingles.sets(words, batch["text"], size):
-                first, *others = (prefixes(hashes, bounds, order, percent) for order in orders)
+                first, ends = prefixes(hashes, bounds, percent, FURTHER)
+                other, other_ends = prefixes(ordered(hashes, bounds), bounds, percent)
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(at, len(bounds) - 1), pa.array(np.diff(bounds)),
-                     *map(pa.array, links.digests(hashes, bounds)), as_lists(first[0].view("int64"), first[1]),
-                     *(as_lists(shingles.mix(members).astype("uint16").view("int16"), ends) for members, ends in others)],
-                    ["id", "n", "set_1", "set_2", "first", *(f"prints_{k}" for k in range(len(others)))])
+                     *map(pa.array, links.digests(hashes, bounds)), as_lists(first.view("int64"), ends),
+                     *(as_lists(shingles.mix(members).astype("uint16").view("int16"), ends)
+                       for members, ends in ((first, ends), (other, other_ends)))],
+                    ["id", "n", "set_1", "set_2", "first", "first_prints", "prints"])
+
+    return texts.mapInArrow(run, "id long, n long, set_1 long, set_2 long, first array<long>, first_prints array<short>, "
+                                 "prints array<short>")
+
 
-    prints = "".join(f", prints_{k} array<short>" for k in range(len(orders) - 1))
-    return texts.mapInArrow(run, "id long, n long, set_1 long, set_2 long, first array<long>" + prints)
+def alike(n: np.ndarray, percent: int, one: int, others: np.ndarray) -> np.ndarray:
+    """Whether sets of these sizes may be similar."""
+    return 100 * np.minimum(n[one], n[others]) >= percent * np.maximum(n[one], n[others])
+
+
+def groups_of_likely(members: DataFrame, found: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` in one ``group`` with all that they may be linked with, by the prints of their longer prefixes."""
+    def start(group: pa.Table) -> links.Linked:
+        lists, n = group["first_prints"].combine_chunks(), group["n"].to_numpy()
+        firsts = links.Sets(lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists))]))
+
+        def may_link(one: int, others: np.ndarray) -> np.ndarray:
+            near = alike(n, percent, one, others)
+            near[near] = firsts.shared(one, others[near]) > np.minimum(n[one], n[others[near]]) // FURTHER
+            return near
+
+        return may_link
+
+    likely = links.within_groups(members, ["shingle"], found, [classes.select("id", "n", "first_prints")], start)
+    joined = connected_components(likely.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+    return members.select("id").distinct().join(joined, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("group"))
+
+
+def rare_first(classes: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``shingle`` of the members that similar documents share when rare shingles come first.
+
+    A shingle of one document alone comes before all others, and needs no row.
+    """
+    smallest = -F.floor(-percent * F.col("n") / 100)  # of the sets that may be similar
+    places = classes.select("id", (F.floor(smallest / FURTHER) + 1).cast("int").alias("common"),
+                            F.explode("first").alias("shingle"))
+    shared = places.join(places.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1"), "shingle")
+    own = Window.partitionBy("id")
+    rank = F.row_number().over(own.orderBy("owners", "shingle"))
+    return shared.select("id", "shingle", rank.alias("rank"), (F.count("*").over(own) - F.min("common").over(own)).alias(
+        "last")).where("rank <= last + 1").select("id", "shingle")
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 4,
@@ -118,35 +121,32 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     batch_texts(docs.sparkSession)
     percent = round(100 * threshold)
     texts = docs.select(docs[id_column].cast("bigint").alias("id"), docs[text_column].alias("text"))
-    orders = [common_last(common_shingles(texts, size)), by_hash(0x9E3779B97F4A7C15), by_hash(0xC2B2AE3D27D4EB4F)]
-    signed = stored(signatures(texts, size, percent, orders), "signatures")
-    prints = [f"prints_{k}" for k in range(len(orders) - 1)]
-    classes, copies = links.classes_of(signed, "first", *prints)
+    signed = stored(signatures(texts, size, percent), "signatures")
+    classes, copies = links.classes_of(signed, "first", "first_prints", "prints")
     classes = stored(classes, "classes")
-    members = stored(links.with_hubs(classes.select("id", F.explode("first").alias("shingle")), "shingle"), "prefixes")
+    members = stored(links.with_hubs(stored(rare_first(classes, percent), "prefixes"), "shingle"), "members")
 
     def likely(pairs: DataFrame) -> DataFrame:
-        """Pairs of like size that share a member of their prefixes under every order."""
-        a, b = (classes.select(F.col("id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ["n", *prints])) for s in "ab")
+        """Pairs of like size that share a member of their prefixes by the other order."""
+        a, b = (classes.select(F.col("id").alias(s), *(F.col(c).alias(f"{c}_{s}") for c in ("n", "prints"))) for s in "ab")
         near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        for column in prints:
-            near &= F.arrays_overlap(f"{column}_a", f"{column}_b")
-        return pairs.join(a, "a").join(b, "b").where(near).select("a", "b").distinct()
+        return pairs.join(a, "a").join(b, "b").where(near & F.arrays_overlap("prints_a", "prints_b")).select("a", "b").distinct()
 
-    def screen(group: pa.Table, hashes: np.ndarray, bounds: np.ndarray) -> links.Screen:
-        """The same within a group."""
-        firsts, n = [links.Sets(*prefixes(hashes, bounds, order, percent)) for order in orders], np.diff(bounds)
+    def screen(group: pa.Table, hashes: np.ndarray, bounds: np.ndarray) -> links.Linked:
+        """The same within a group, where prefixes by both orders are at hand."""
+        n = np.diff(bounds)
+        firsts = [links.Sets(*prefixes(members, bounds, percent)) for members in (hashes, ordered(hashes, bounds))]
 
         def may_link(one: int, others: np.ndarray) -> np.ndarray:
-            near = 100 * np.minimum(n[one], n[others]) >= percent * np.maximum(n[one], n[others])
+            near = alike(n, percent, one, others)
             for sets in firsts:
                 near[near] = sets.shared(one, others[near]) > 0
             return near
 
         return may_link
 
-    found = links.linked_components(members, ["shingle"], likely, texts, classes.select("id").distinct(), size, threshold,
-                                    screen, copies)
+    found = links.linked_components(members, ["shingle"], likely, texts, [], size, threshold, screen, copies,
+                                    lambda open_groups, found: groups_of_likely(open_groups, found, classes, percent))
     return links.placed_in(found, signed)
 
 

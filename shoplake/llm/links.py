@@ -26,8 +26,8 @@ from shoplake.llm.stored import stored
 
 BLOCK = 2000  # members of a group that are searched at once
 
-#: Says which of the sets ``others`` may link with the set ``one``, all given by their rows.
-Screen = Callable[[int, np.ndarray], np.ndarray]
+#: Says which of the members ``others`` link with the member ``one``, all given by their rows.
+Linked = Callable[[int, np.ndarray], np.ndarray]
 
 
 def digests(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
@@ -100,34 +100,58 @@ class Sets:
         return sums[ends] - sums[ends - sizes]
 
 
-def joining_links(sets: Sets, component: np.ndarray, percent: int, screen: Screen) -> list[tuple[int, int]]:
-    """Links that join the components of these sets as far as all their links would."""
+def joining_links(component: np.ndarray, linked: Linked) -> list[tuple[int, int]]:
+    """Links that join the ``component`` numbers of a group's members as far as all links would."""
     waiting, found, reached = np.arange(len(component)), [], []
     while len(waiting):
         if not reached:
             joined = component[waiting] == component[waiting[0]]
             reached, waiting = waiting[joined].tolist(), waiting[~joined]
         one = reached.pop()
-        others = waiting[screen(one, waiting)]
-        shared = sets.shared(one, others)
-        linked = others[(100 * shared >= percent * (sets.sizes[one] + sets.sizes[others] - shared)) & (shared > 0)]
-        if len(linked):
-            found += [(one, other) for other in linked.tolist()]
-            joined = np.isin(component[waiting], component[linked])
+        others = waiting[linked(one, waiting)]
+        if len(others):
+            found += [(one, other) for other in others.tolist()]
+            joined = np.isin(component[waiting], component[others])
             reached += waiting[joined].tolist()
             waiting = waiting[~joined]
     return found
 
 
-def within_groups(members: DataFrame, keys: list[str], found: DataFrame, texts: DataFrame, traits: DataFrame,
-                  size: int, threshold: float, screen: Callable[[pa.Table, np.ndarray, np.ndarray], Screen]) -> DataFrame:
+def by_text(size: int, threshold: float, screen: Callable[[pa.Table, np.ndarray, np.ndarray], Linked]) -> Callable[
+        [pa.Table], Linked]:
+    """Links members whose ``text`` has enough shingles in common.
+
+    ``screen`` gets a group, the hashes of its sets and their bounds, and names those who may link, for a start.
+    """
+    percent = round(100 * threshold)
+
+    def start(group: pa.Table) -> Linked:
+        words, hashes, bounds = shingles.Words(), [], [np.zeros(1, "int64")]
+        for _, some, ends in shingles.sets(words, group["text"].combine_chunks(), size):
+            hashes.append(some)
+            bounds.append(ends[1:] + bounds[-1][-1])
+        hashes, bounds = np.concatenate(hashes), np.concatenate(bounds)
+        sets, may_link = Sets(hashes, bounds), screen(group, hashes, bounds)
+
+        def linked(one: int, others: np.ndarray) -> np.ndarray:
+            out = may_link(one, others)
+            shared = sets.shared(one, others[out])
+            out[out] = (100 * shared >= percent * (sets.sizes[one] + sets.sizes[others[out]] - shared)) & (shared > 0)
+            return out
+
+        return linked
+
+    return start
+
+
+def within_groups(members: DataFrame, keys: list[str], found: DataFrame, details: list[DataFrame],
+                  start: Callable[[pa.Table], Linked]) -> DataFrame:
     """Links (``a``, ``b``) that join the components which meet in a group, as far as all links would.
 
-    ``members`` has the ``keys`` and ``id`` of all places, ``found`` the ``component`` of ids that aren't their own,
-    ``texts`` the ``text`` of ids and ``traits`` what else ``screen`` reads of them; it also gets the hashes of all sets,
-    and their bounds.
+    ``members`` has the ``keys`` and ``id`` of all places, ``found`` the ``component`` of ids that aren't their own.  From
+    the members' rows of all ``details``, ``start`` makes what tells the links of a group.
     """
-    placed = members.where("size > 2").select(*keys, "id").join(found, "id", "left").withColumn(
+    placed = members.select(*keys, "id").join(found, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     shares = placed.groupBy(*keys, "component").agg(
         F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("same"))
@@ -145,18 +169,13 @@ def within_groups(members: DataFrame, keys: list[str], found: DataFrame, texts:
     away = F.transform(F.sequence(F.lit(0), blocks - 1), lambda block: cell(block, deal(outside)))
     cells = F.when(blocks == 1, F.array(cell(F.lit(0), F.lit(0)))).when(
         F.col("component") == F.col("most.component"), at_home).otherwise(F.array_union(at_home, away))
-    details = stored(texts_of(groups, texts), "group_texts").join(traits, "id")
-    dealt = groups.select("id", "component", *keys, F.inline(cells)).join(details, "id")
-    percent = round(100 * threshold)
+    dealt = groups.select("id", "component", *keys, F.inline(cells))
+    for table in details:
+        dealt = dealt.join(stored(texts_of(groups, table), "group_details"), "id")
 
     def run(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
-        words, hashes, bounds = shingles.Words(), [], [np.zeros(1, "int64")]
-        for _, some, ends in shingles.sets(words, group["text"].combine_chunks(), size):
-            hashes.append(some)
-            bounds.append(ends[1:] + bounds[-1][-1])
-        hashes, bounds, ids = np.concatenate(hashes), np.concatenate(bounds), group["id"].to_numpy()
-        pairs = joining_links(Sets(hashes, bounds), group["component"].to_numpy(), percent, screen(group, hashes, bounds))
+        ids, pairs = group["id"].to_numpy(), joining_links(group["component"].to_numpy(), start(group))
         a, b = np.array(pairs, "int64").reshape(-1, 2).T
         return pa.table({"a": ids[a], "b": ids[b]})
 
@@ -164,17 +183,22 @@ def within_groups(members: DataFrame, keys: list[str], found: DataFrame, texts:
 
 
 def linked_components(members: DataFrame, keys: list[str], likely: Callable[[DataFrame], DataFrame], texts: DataFrame,
-                      traits: DataFrame, size: int, threshold: float,
-                      screen: Callable[[pa.Table, np.ndarray, np.ndarray], Screen], copies: DataFrame) -> DataFrame:
+                      details: list[DataFrame], size: int, threshold: float, screen: Callable[[pa.Table, np.ndarray, np.ndarray],
+                      Linked], copies: DataFrame, narrowed: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+                      ) -> DataFrame:
     """``id`` and ``component`` of all that is linked with a smaller id.
 
-    ``members`` comes from ``with_hubs``; ``likely`` keeps the pairs that may be linked; ``copies`` has links known
-    beforehand; the others are as in ``within_groups``.
+    ``members`` comes from ``with_hubs``, ``texts`` has the ``text`` of ids and ``details`` what else ``screen`` reads.
+    ``likely`` keeps the pairs that may be linked, and ``copies`` has links known beforehand.  ``narrowed`` may replace the
+    groups that are searched in full, given these and the components found so far, by fewer with the one key ``group``.
     """
     pairs = members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     links = verified(stored(likely(pairs), "pairs"), texts, size, threshold)
     found = connected_components(links.unionByName(copies))
-    more = within_groups(members, keys, found, texts, traits, size, threshold, screen)
+    open_groups = members.where("size > 2")
+    if narrowed:
+        open_groups, keys = narrowed(open_groups, found), ["group"]
+    more = within_groups(open_groups, keys, found, [texts, *details], by_text(size, threshold, screen))
     return connected_components(more.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 

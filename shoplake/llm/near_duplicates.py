@@ -100,7 +100,7 @@ def likely(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
 
 def likely_members(threshold: float):
     """The same estimate within a group, for the members' ``bands`` and ``n``."""
-    def screen(group: pa.Table, *_) -> links.Screen:
+    def screen(group: pa.Table, *_) -> links.Linked:
         regs, n = as_registers(group["bands"].combine_chunks()), group["n"].to_numpy()
         return lambda one, others: estimate(
             regs[one], regs[others], np.full(len(others), n[one]), n[others]) >= threshold - MARGIN
@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = stored(links.with_hubs(classes.select("id", F.posexplode("bands").alias("band", "bits")), "band", "bits"),
                      "bands")
     found = links.linked_components(members, ["band", "bits"], lambda pairs: likely(pairs, classes, threshold), texts,
-                                    classes.select("id", "n", "bands"), size, threshold, likely_members(threshold), copies)
+                                    [classes.select("id", "n", "bands")], size, threshold, likely_members(threshold), copies)
     return links.placed_in(found, signed)
 
 

@@ -112,7 +112,7 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
     used = banded(paragraphs(holders, least), size, 1, with_text=True).join(places, ["doc_id", "number", "id"])
     used = stored(used.dropDuplicates(["id"]).select("id", "text"), "paragraph_texts")
     found = links.linked_components(
-        members, ["band", "bits"], lambda pairs: pairs, used, used.select("id"), size, threshold,
+        members, ["band", "bits"], lambda pairs: pairs, used, [], size, threshold,
         lambda *_: lambda one, others: np.ones(len(others), bool), members.sparkSession.createDataFrame([], "a long, b long"))
 
     clustered = placed.select("doc_id", "number", "id").distinct().join(found, "id", "left").select(

@@ -25,7 +25,7 @@ def test_groups_are_searched_in_full(spark, monkeypatch, block):
     members = texts.select("id", F.lit(1).alias("key"), F.lit(0).alias("hub"), F.lit(84).alias("size"))
     none = spark.createDataFrame([], "id long, component long")
     everything = lambda *_: lambda one, others: np.ones(len(others), bool)
-    found = links.within_groups(members, ["key"], none, texts, texts.select("id"), 1, 0.8, everything)
+    found = links.within_groups(members, ["key"], none, [texts], links.by_text(1, 0.8, everything))
     got = connected_components(found).collect()
     least = [min(i for i, k in enumerate(order) if k // 28 == chain) for chain in range(3)]
     assert {r.id: r.component for r in got} == {i: least[k // 28] for i, k in enumerate(order) if i not in least}
