@@ -124,3 +124,27 @@ def build_sku_cogroup(products: DataFrame, tx: DataFrame) -> DataFrame:
 
 def sku_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_sku_cogroup(read_table(spark, tables_dir, "products"), _tx(spark, tables_dir))
+
+
+def build_sku_pairs(tx: DataFrame) -> DataFrame:
+    """Every two SKUs that share a basket: in how many, and how much more often than by chance.
+
+    A basket's SKUs meet in a join on the transaction, whose large keys adaptive execution splits, and each task adds
+    up its pairs before they are shuffled.  The result has a row for every pair, so no basket makes more than it holds.
+    """
+    baskets = tx.select(F.col("hits_transaction_transactionId").alias("basket"), F.col("hits_product_productSKU").alias("sku")
+                        ).where("basket is not null and sku is not null").distinct()
+    sizes = baskets.groupBy("sku").agg(F.count("*").alias("baskets"))
+    total = baskets.agg(F.countDistinct("basket").alias("total"))
+    a, b = (baskets.withColumnRenamed("sku", f"sku_{s}") for s in "ab")
+    pairs = a.join(b, "basket").where("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(F.count("*").alias("together"))
+    for s in "ab":
+        pairs = pairs.join(sizes.select(F.col("sku").alias(f"sku_{s}"), F.col("baskets").alias(f"baskets_{s}")), f"sku_{s}")
+    lift = F.col("together").cast("double") * F.col("total") / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    return pairs.join(F.broadcast(total)).select(  # one row with one number
+        "sku_a", "sku_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))
+
+
+def sku_pairs_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products are bought together."""
+    return build_sku_pairs(_tx(spark, tables_dir))

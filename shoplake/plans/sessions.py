@@ -501,3 +501,20 @@ def build_channel_engagement(hits: DataFrame) -> DataFrame:
 
 def channel_engagement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_channel_engagement(_hits(spark, tables_dir))
+
+
+def build_catalogue_by_category(products: DataFrame, clean_hits: DataFrame) -> DataFrame:
+    """One record per shop category with the catalogue rows of all SKUs that hits name under it.
+
+    SKUs that no hit gives a category belong to the null category.
+    """
+    named = clean_hits.select(F.col("productSKU").alias("SKU"), F.col("v2ProductCategory").alias("category")).where(
+        "SKU is not null and category is not null").distinct()
+    row = F.struct("SKU", "name", "stockLevel", "sentimentScore")
+    return products.join(named, "SKU", "left").groupBy("category").agg(F.sort_array(F.collect_list(row)).alias(
+        "catalogue")).withColumn("product_count", F.array_size("catalogue"))
+
+
+def catalogue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product catalogue nested by shop category."""
+    return build_catalogue_by_category(_products(spark, tables_dir), build_clean_page_hits(_hits(spark, tables_dir)))

@@ -14,7 +14,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ["all_sessions_raw", "products", "rev_transactions", "checkout_lines", "race_results", "race_json",
+TABLES = ["all_sessions_raw", "products", "rev_transactions", "checkout_lines", "exchange_rates", "race_results", "race_json",
           "blocks", "city_points"]
 
 
