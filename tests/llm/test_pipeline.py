@@ -10,7 +10,8 @@ from shoplake.llm.stored import stored
 
 def test_each_stage_takes_effect(spark, scratch):
     rng = random.Random(4)
-    prose = lambda n: " ".join(rng.choice(["the", "of", "and", f"word{rng.randrange(900)}"]) for _ in range(n))
+    common = ["the", "of", "and", "to"]
+    prose = lambda n: " ".join(rng.choice(common) if rng.random() < 0.2 else f"word{rng.randrange(9000)}" for _ in range(n))
     shared = "\n".join(prose(12) for _ in range(20))
     item = prose(30)
     texts = {i: prose(90) for i in range(20)}
