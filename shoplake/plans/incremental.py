@@ -176,10 +176,11 @@ def incremental_load(spark: SparkSession, cfg: LoadConfig, run_date: str, delay_
 
     ``tables`` maps logical table names to the catalog tables used.  An audit
     row per step goes to ``<location>/audit`` in a ``finally`` block, with the rows
-    that the step checked, removed or wrote; a failed step counts none.
+    that the step checked, removed or wrote; a failed step is recorded under its own
+    name and counts none.
     """
     day = load_day(run_date, delay_days)
-    load_id = f"{cfg.job}_{run_date}"
+    load_id = f"{cfg.job}_{datetime.strptime(run_date, '%Y%m%d').date()}"
     run_id = run_id or str(uuid.uuid4())
     audit_rows = []
     loaded = 0
@@ -189,42 +190,35 @@ def incremental_load(spark: SparkSession, cfg: LoadConfig, run_date: str, delay_
 
     names = cfg.tables or {t: f"{cfg.job}_{t}" for t in [s[0] for s in cfg.staging] + [cfg.mart]}
     cfg.tables = names
-    status = "FAILED"
+    status, step = "FAILED", "create_tables"
     try:
         for logical, catalog_name in names.items():
             create_day_table(spark, catalog_name, cfg.schemas[logical], f"{cfg.location}/{logical}")
+        step = "input_readiness"
         expected = cfg.expected_upstream if cfg.expected_upstream is not None else len(cfg.upstream)
         report = sql_readiness(spark, cfg.upstream_sql, day) if cfg.upstream_sql else readiness(cfg.upstream, day)
-        try:
-            rows = check_ready(report, expected)
-            record("input_readiness", "SUCCESS", sum(r["row_count"] for r in rows))
-        except LoadGateError as exc:
-            record("input_readiness", "FAILED", message=str(exc))
-            raise
+        record(step, "SUCCESS", sum(r["row_count"] for r in check_ready(report, expected)))
+        step = "partition_remove"
         removed = sum(drop_day(spark, names.get(table, table), day) for table in [cfg.mart, *cfg.clear])
-        record("partition_remove", "SUCCESS", removed)
-        for logical, step in cfg.staging:
-            rows_staged = overwrite_day(spark, step(spark, load_id, day, run_id), names[logical], day)
-            record(f"stage:{logical}", "SUCCESS", rows_staged)
+        record(step, "SUCCESS", removed)
+        for logical, stage in cfg.staging:
+            step = f"stage:{logical}"
+            record(step, "SUCCESS", overwrite_day(spark, stage(spark, load_id, day, run_id), names[logical], day))
+        step = "mart_readiness"
         staged = {logical: spark.table(names[logical]) for logical, _ in cfg.staging}
         expected = cfg.expected_staged if cfg.expected_staged is not None else len(staged)
         if staged or cfg.staged_sql:
             report = (sql_readiness(spark, cfg.staged_sql, day) if cfg.staged_sql
                       else readiness(staged, day, day_col="day"))
-            try:
-                rows = check_ready(report, expected)
-                record("mart_readiness", "SUCCESS", sum(r["row_count"] for r in rows))
-            except LoadGateError as exc:
-                record("mart_readiness", "FAILED", message=str(exc))
-                raise
+            record(step, "SUCCESS", sum(r["row_count"] for r in check_ready(report, expected)))
         else:
-            record("mart_readiness", "SKIPPED", 0, "no staging steps")
+            record(step, "SKIPPED", 0, "no staging steps")
+        step = "final_load"
         loaded = overwrite_day(spark, cfg.final(spark, load_id, day, run_id), names[cfg.mart], day)
-        record("final_load", "SUCCESS", loaded)
+        record(step, "SUCCESS", loaded)
         status = "SUCCESS"
     except Exception as exc:
-        if not audit_rows or audit_rows[-1][3] != "FAILED":
-            record("load", "FAILED", message=str(exc))
+        record(step, "FAILED", message=str(exc))
         raise
     finally:
         record("load_end", status, loaded)

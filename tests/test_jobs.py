@@ -101,7 +101,8 @@ def test_day_load_rerun_and_gates(spark, sf0001):
     audit = spark.read.parquet(f"{location}/audit")
     assert audit.where("status = 'FAILED' AND step = 'input_readiness'").count() == 1
     assert audit.where("step = 'load_end' AND status = 'SUCCESS'").count() == 2
-    assert {r["load_id"] for r in audit.collect()} == {f"t_load_{run_date}", "t_load_19990102"}
+    assert {r["load_id"] for r in audit.collect()} == {
+        f"t_load_{run_date[:4]}-{run_date[4:6]}-{run_date[6:]}", "t_load_1999-01-02"}
     assert audit.where("row_count IS NULL").count() == 0
     removed = audit.where("step = 'partition_remove'").orderBy("recorded_at").collect()
     assert [r["row_count"] for r in removed] == [0, len(rows_once)]
@@ -109,6 +110,20 @@ def test_day_load_rerun_and_gates(spark, sf0001):
         assert {r["row_count"] for r in audit.where(F.col("step") == step).collect()} == {len(rows_once)}
 
 
+@pytest.mark.parametrize("part, step", [("staging", "stage:stg_sessions"), ("final", "final_load")])
+def test_a_failing_step_is_recorded_by_its_name(spark, sf0001, part, step):
+    hits = _hits_for(spark, sf0001)
+    location = new_run_dir(spark, "t_day_fails")
+    cfg = incremental.sessions_day_config(spark, hits, location, job="t_fails")
+    broken = incremental.sql_step("SELECT no_such_column")
+    setattr(cfg, part, [("stg_sessions", broken)] if part == "staging" else broken)
+    run_date = (dt.datetime.strptime(incremental.latest_day(hits), "%Y%m%d") + dt.timedelta(days=1)).strftime("%Y%m%d")
+    with pytest.raises(Exception, match="no_such_column"):
+        incremental.incremental_load(spark, cfg, run_date)
+    failed = spark.read.parquet(f"{location}/audit").where("status = 'FAILED' and step <> 'load_end'").collect()
+    assert [(r["step"], r["row_count"]) for r in failed] == [(step, 0)] and "no_such_column" in failed[0]["message"]
+
+
 def test_day_load_empty_staging_clears_the_day(spark, sf0001):
     hits = _hits_for(spark, sf0001)
     location = new_run_dir(spark, "t_day_empty")
