@@ -5,8 +5,9 @@ of ``RULES``: a measure or ratio of two measures with the least and the most it
 may be.  ``judge`` compiles the table into one projection; no user function
 runs.
 
-Edge cases: a null text counts as an empty one and fails the length rule; a
-text with no word has all measures 0; repeated rows are judged alike; other
+Edge cases: texts are judged whole, however long; a null text counts as an empty
+one and fails the length rule; a text with no word has all measures 0; repeated rows
+are judged alike; an empty table gives an empty result; other
 columns of the input are ignored by ``judge`` and returned as they were by
 ``keep_good``.
 """
@@ -59,31 +60,27 @@ def repeated_window_words(rows: DataFrame, size: int = 3) -> DataFrame:
     """Replace ``hashes`` (one per word) by ``n_repeat_words``: the words that lie
     in a ``size``-word window found at least twice in their text.
 
-    Windows are compared by a 64-bit hash.  Where one repeats, each hash shares a
-    long with its position, so that one sort of plain longs brings equal windows
-    together.
+    Windows are compared by a 64-bit hash, whatever the text's length.  Where one
+    repeats, a sort of the hashes with their positions brings equal windows together.
     """
     others = [c for c in rows.columns if c != "hashes"]
     for _ in range(size - 1):  # a window is a shorter one and its right neighbour
         rest = F.greatest(F.size("hashes") - 1, F.lit(0))
         rows = rows.select(*others, F.zip_with(F.slice("hashes", 1, rest), F.slice("hashes", 2, rest),
                                                lambda a, b: F.xxhash64(a, b)).alias("hashes"))
-    bits = F.coalesce(F.ceil(F.log2(F.size("hashes") + 1)).cast("int"), F.lit(20))
-    packed = F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), F.sort_array(F.transform(
-        "hashes", lambda h, i: F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("bigint")))))
-    rows = rows.select(*others, bits.alias("bits"), packed.alias("packed"))
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bits")) - 1
+    placed = F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), F.sort_array(F.transform(
+        "hashes", lambda h, i: F.struct(h.alias("hash"), i.cast("bigint").alias("at")))))
+    rows = rows.select(*others, placed.alias("placed"))
     first = F.filter(  # indexes of windows whose right neighbour is equal
-        F.sequence(F.lit(0), F.size("packed") - 2),
-        lambda i: F.call_function("shiftrightunsigned", F.get("packed", i).bitwiseXOR(F.get("packed", i + 1)),
-                                  F.col("bits")) == 0)
-    both = F.flatten(F.transform(first, lambda i: F.array(F.get("packed", i), F.get("packed", i + 1))))
-    starts = F.sort_array(F.transform(both, lambda p: p.bitwiseAND(mask)))
+        F.sequence(F.lit(0), F.size("placed") - 2),
+        lambda i: F.get("placed", i)["hash"] == F.get("placed", i + 1)["hash"])
+    starts = F.sort_array(F.flatten(F.transform(
+        first, lambda i: F.array(F.get("placed", i)["at"], F.get("placed", i + 1)["at"]))))
     covered = F.aggregate(
         starts, F.struct(F.lit(0).cast("bigint").alias("words"), F.lit(0).cast("bigint").alias("end")),
         lambda a, p: F.struct((a["words"] + p + size - F.greatest(p, a["end"])).alias("words"),
                               (p + size).alias("end")))
-    return rows.select(*others, F.when(F.col("packed").isNull(), F.lit(0).cast("bigint"))
+    return rows.select(*others, F.when(F.col("placed").isNull(), F.lit(0).cast("bigint"))
                        .otherwise(covered["words"]).alias("n_repeat_words"))
 
 
