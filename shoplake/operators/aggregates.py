@@ -120,6 +120,18 @@ def approx_top_count(df: DataFrame, value: str, k: int, max_items_tracked: int =
         .alias(out))
 
 
+def top_items_init(value: str, max_items_tracked: int = 10_000) -> Column:
+    """A mergeable sketch of a group's most frequent non-NULL values; counts are off by at most
+    3.5 / ``max_items_tracked`` of the group's rows."""
+    return F.expr(f"approx_top_k_accumulate(`{value}`, {int(max_items_tracked)})")
+
+
+def top_items_merge(sketch: str, k: int, max_items_tracked: int = 10_000) -> Column:
+    """Merge a group's sketches into its ``k`` most frequent values: ``array<struct<value, count>>`` by count descending."""
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(`{sketch}`, {int(max_items_tracked)}), {int(k)})")
+    return F.transform(top, lambda e: F.struct(e["item"].alias("value"), e["count"].alias("count")))
+
+
 def array_agg(x, order_by: list) -> Column:
     """``ARRAY_AGG(x ORDER BY ...)`` that keeps NULL values of ``x``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.functions.dates import parse_yyyymmdd
 from shoplake.operators.aggregates import first_row_by
 from shoplake.operators.joins import cogroup
 from shoplake.session import read_table
@@ -148,3 +149,23 @@ def build_sku_pairs(tx: DataFrame) -> DataFrame:
 def sku_pairs_bought(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which products are bought together."""
     return build_sku_pairs(_tx(spark, tables_dir))
+
+
+def build_restock_plan(products: DataFrame, tx: DataFrame) -> DataFrame:
+    """Per catalogue SKU, the days its stock lasts at the mean daily sales of the whole period, and whether that is less
+    than it takes to restock."""
+    units = deliveries(tx).where("hits_product_productSKU is not null").groupBy(
+        F.col("hits_product_productSKU").alias("SKU")).agg(F.sum("hits_product_productQuantity").alias("units"))
+    day = parse_yyyymmdd("date")
+    period = tx.agg((F.datediff(F.max(day), F.min(day)) + 1).alias("days"))
+    sold = build_products_dedup(products).join(units, "SKU", "left").join(F.broadcast(period)).select(  # one row
+        "SKU", "name", "stockLevel", "restockingLeadTime", F.coalesce("units", F.lit(0).cast("bigint")).alias("units"), "days")
+    rated = sold.withColumn("daily_units", F.col("units").cast("double") / F.col("days"))
+    lasts = F.when(F.col("units") != 0, F.col("stockLevel") / F.col("daily_units"))
+    return rated.select("SKU", "name", "stockLevel", "restockingLeadTime", "units", "daily_units",
+                        lasts.alias("days_left"), (lasts < F.col("restockingLeadTime")).alias("reorder"))
+
+
+def restock_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products to reorder now."""
+    return build_restock_plan(read_table(spark, tables_dir, "products"), _tx(spark, tables_dir))

@@ -9,6 +9,7 @@ Both are map-only: no shuffle, one file per task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.schemas import conform
 from shoplake.session import new_run_dir, read_table
@@ -41,3 +42,20 @@ def load_table(spark: SparkSession, folder: str, table: str, target: str, locati
     replacing all earlier rows; returns the target table."""
     rows = conform(avro_read(spark, folder, table), table)
     return table_overwrite(rows, target, location)
+
+
+def unequal_parts(source: DataFrame, copy: DataFrame, by: str) -> DataFrame:
+    """The values of ``by`` where ``copy`` isn't a faithful copy of ``source``, in whatever order its rows are.
+
+    Rows are equal if all columns are, null equal to null, and each pairs with at most one row of the other side.
+    Equal rows are counted in every task before they are shuffled; ``missing_rows`` of the source and ``extra_rows``
+    of the copy have no partner.
+    """
+    columns = source.columns
+    n, m = "source_rows", "copy_rows"
+    sides = source.withColumns({n: F.lit(1), m: F.lit(0)}).unionByName(copy.withColumns({n: F.lit(0), m: F.lit(1)}))
+    rows = sides.groupBy(*columns).agg(F.sum(n).alias(n), F.sum(m).alias(m))
+    zero = F.lit(0).cast("bigint")
+    return rows.groupBy(by).agg(
+        F.sum(n).alias(n), F.sum(m).alias(m), F.sum(F.greatest(F.col(n) - F.col(m), zero)).alias("missing_rows"),
+        F.sum(F.greatest(F.col(m) - F.col(n), zero)).alias("extra_rows")).where("missing_rows + extra_rows > 0")

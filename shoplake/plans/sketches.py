@@ -1,8 +1,9 @@
-"""Mergeable distinct-count sketches: build, store, roll up.
+"""Mergeable sketches of distinct counts and of frequent items: build, store, roll up.
 
 A sketch per fine-grained group is stored once; coarser counts merge the
-stored sketches and never reread the raw rows.  Sketches are Spark's HLL
-sketches (``hll_sketch_agg``) at precision 15, kept as binary columns.
+stored sketches and never reread the raw rows.  Distinct counts use Spark's HLL
+sketches (``hll_sketch_agg``) at precision 15, frequent items those of
+``approx_top_k_accumulate``; both are kept as columns of a table.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.ecommerce import utc_date
-from shoplake.operators.aggregates import hll_estimate, hll_init, hll_merge
+from shoplake.functions.dates import generate_date_array, parse_yyyymmdd
+from shoplake.functions.ecommerce import is_page_hit, utc_date
+from shoplake.operators.aggregates import hll_estimate, hll_init, hll_merge, top_items_init, top_items_merge
 from shoplake.operators.joins import unnest
 from shoplake.session import new_run_dir, read_table, unique_table_name
 from shoplake.sources.avro import AVRO_FORMAT
@@ -71,6 +73,54 @@ def sketch_bytes_interchange(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sketches", "visitors_from_exchange", "visitors_direct")
 
 
+def build_rolling_visitors(day_sketches: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """``day`` and ``sketch`` to one row per calendar day with the distinct visitors of the last 1, 7 and 28 days.
+
+    Each day's sketch is handed to every day whose longest span holds it, so hits are read once, for the day sketches,
+    and a visitor who comes every day weighs no more than one who comes once.
+    """
+    calendar = day_sketches.agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        F.explode(generate_date_array("first", "last")).alias("day"))
+    ages = F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("age")
+    handed = day_sketches.select(F.col("day").alias("from"), "sketch", ages).select(
+        F.date_add("from", F.col("age")).alias("day"), "age", "sketch")
+    counts = [F.coalesce(hll_merge(F.when(F.col("age") < n, F.col("sketch"))), F.lit(0).cast("bigint")).alias(f"visitors_{n}d")
+              for n in spans]
+    return calendar.join(handed, "day", "left").groupBy("day").agg(*counts)
+
+
+def active_visitors_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitors on each day and in the week and the four weeks that end with it."""
+    hits = read_table(spark, tables_dir, "all_sessions_raw").withColumn("day", parse_yyyymmdd("date")).where("day is not null")
+    folder = new_run_dir(spark, "active_visitors_rolling")
+    table = table_create(hits.groupBy("day").agg(hll_init("fullVisitorId").alias("sketch")),
+                         unique_table_name("visitor_day_sketches"), folder)
+    return build_rolling_visitors(table)
+
+
+# ------------------------------------------------------- frequent items
+
+
+def build_day_sku_sketches(hits: DataFrame) -> DataFrame:
+    """``day``, its number of ``hits`` and the ``sketch`` of the SKUs seen on its PAGE hits."""
+    seen = hits.where(is_page_hit() & F.col("productSKU").isNotNull()).select(
+        parse_yyyymmdd("date").alias("day"), "productSKU").where("day is not null")
+    return seen.groupBy("day").agg(F.count("*").alias("hits"), top_items_init("productSKU").alias("sketch"))
+
+
+def build_top_skus_by_week(day_sketches: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most viewed SKUs of every week, by its Monday, merged from the sketches of its days alone."""
+    return day_sketches.groupBy(F.trunc("day", "week").alias("week")).agg(
+        F.sum("hits").alias("hits"), top_items_merge("sketch", k).alias("top"))
+
+
+def top_skus_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save a sketch of each day's viewed products as a table, and merge these into the most viewed ones of each week."""
+    days = build_day_sku_sketches(read_table(spark, tables_dir, "all_sessions_raw"))
+    folder = new_run_dir(spark, "top_skus_by_week")
+    return build_top_skus_by_week(table_create(days, unique_table_name("day_sku_sketches"), folder))
+
+
 # ------------------------------------------------------------- blocks
 
 

@@ -20,7 +20,7 @@ BATCH_JOBS = {
                                 "country_hit_ranking", "daily_hit_calendar", "funnel_conversion_by_day", "category_revenue_by_day",
                                 "session_landing_pages", "sku_view_to_purchase", "channel_engagement_by_day"],
     "shoplake.plans.catalogue": ["products_dedup", "revenue_by_day_channel", "refunds_by_sku",
-                                 "transaction_summary", "purchase_rows_union", "sku_cogroup", "sku_pairs_bought"],
+                                 "transaction_summary", "purchase_rows_union", "sku_cogroup", "sku_pairs_bought", "restock_plan"],
     "shoplake.plans.sketches": ["block_transaction_counts", "daily_block_transactions_rollup",
                                 "block_transactions_flat"],
     "shoplake.plans.races": ["participant_total_times", "race_split_rows", "race_all_splits", "fast_split_counts",
