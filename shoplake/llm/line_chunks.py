@@ -1,13 +1,14 @@
 """Line deduplication: removal of every passage of lines that stands earlier in the corpus.
 
 A line goes when a run of two or more lines that covers it also starts earlier: in
-a document with a smaller id, or before it in its own text.  Every two neighbouring
-lines are looked up by their hash; matches that follow each other in both texts are
-joined to the longest equal run, which goes once its bytes have been compared with
-the earlier ones.  The first occurrence of every line stays, and so does a line that
-repeats alone.
-
-Edge cases: a null text stays null and an empty one stays empty; a text that repeats
+a document with a smaller id, or before it in its own text.  Texts are cut into chunks
+of lines where a hash of two neighbouring lines says so, and repeated chunks are found
+by their hash.  Outside of these, every two neighbouring lines are looked up, and
+matches that follow each other in both texts are joined to the longest equal run.  A
+chunk or run goes once its bytes have been compared with the earlier ones.  The first
+occurrence of every line stays, and so does a line that repeats alone.
+
+Edge cases: texts are read whole, however long; a null text stays null and an empty one stays empty; a text that repeats
 earlier ones from end to end becomes empty; blank lines count as lines; rows that
 share an id and a text are one document, so repeated rows are edited alike; a null id
 comes after all others; an empty table gives an empty result; all columns are
@@ -22,22 +23,60 @@ from pyspark.sql import functions as F
 from shoplake.llm.stored import stored
 from shoplake.session import read_table
 
+CHUNK_LINES = 8  # lines of a chunk, on average
+
 
-def line_pairs(texts: DataFrame) -> DataFrame:
-    """``key`` and ``text`` to ``key``, ``start`` (from 0) and ``hash`` of every two neighbouring lines."""
-    split = texts.where(F.col("text").contains("\n")).select("key", F.transform(
+def chunks(texts: DataFrame) -> DataFrame:
+    """``key`` and ``text`` to each chunk's first line ``start`` (from 0), the hashes of its ``inner`` pairs of
+    neighbouring lines, and that of the pair which ``leaves`` it for the next chunk (null at the end).
+
+    A chunk ends between two lines whose common hash is divisible by ``CHUNK_LINES``, so equal passages are cut alike,
+    wherever they stand.
+    """
+    lines = texts.where(F.col("text").contains("\n")).select("key", F.transform(
         F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines"))
-    pairs = F.transform(F.slice("lines", 2, F.size("lines")), lambda line, i: F.struct(
-        i.alias("start"), F.xxhash64(F.get("lines", i), line).alias("hash")))
-    return split.select("key", F.inline(pairs))
+    pairs = lines.select("key", F.transform(F.slice("lines", 2, F.size("lines")), lambda line, i: F.xxhash64(
+        F.get("lines", i), line)).alias("pairs"))
+    ends = F.filter(F.sequence(F.lit(0), F.size("pairs")), lambda i: (i == F.size("pairs")) | (
+        F.get("pairs", i) % CHUNK_LINES == 0))
+
+    def chunk(end, i):
+        start = F.when(i == 0, 0).otherwise(F.get("ends", i - 1) + 1)
+        return F.struct(start.alias("start"), F.slice("pairs", start + 1, end - start).alias("inner"),
+                        F.get("pairs", end).alias("leaves"))
+
+    return pairs.select("key", "pairs", ends.alias("ends")).select("key", F.inline(F.transform("ends", chunk)))
+
+
+def first_places(places: DataFrame) -> DataFrame:
+    """``hash``, ``key`` and ``start`` to the ``first`` place of every hash that has several."""
+    return (places.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
+            .where("n > 1").select("hash", "first"))
 
 
 def repeated_runs(texts: DataFrame) -> DataFrame:
-    """``key``, ``start`` and ``size`` of the longest runs of lines whose hashes also occur
-    earlier, with the ``source`` (a key) and the line ``at`` which they start there."""
-    pairs = line_pairs(texts)
-    firsts = stored(pairs.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
-                    .where("n > 1").select("hash", "first"), "line_pairs")
+    """``key``, ``start`` and ``size`` of the runs of lines whose hashes also occur earlier, with the
+    ``source`` (a key) and the line ``at`` which they start there.
+
+    Chunks that repeat an earlier one are runs.  Pairs of lines are looked up outside of them only: what a repeated
+    chunk holds also stands in the chunk it repeats.
+    """
+    cut = chunks(texts).withColumn("hash", F.when(F.size("inner") > 0, F.xxhash64("inner")))
+    known = stored(first_places(cut.where("hash is not null")), "first_chunks")
+    cut = stored(cut.join(known, "hash", "left").withColumn("repeats", F.coalesce(
+        F.struct("key", "start") != F.col("first"), F.lit(False))).drop("hash"), "chunks")
+    whole = cut.where("repeats").select("key", "start", F.col("first.key").alias("source"), F.col("first.start").alias("at"),
+                                        (F.size("inner") + 1).alias("size")).distinct()
+    last = F.struct((F.col("start") + F.size("inner")).alias("start"), F.col("leaves").alias("hash"))
+    inner = F.transform("inner", lambda h, i: F.struct((F.col("start") + i).alias("start"), h.alias("hash")))
+    pairs = cut.select("key", F.inline(F.when(F.col("repeats"), F.array(last)).otherwise(
+        F.array_append(inner, last)))).where("hash is not null")
+    return whole.unionByName(joined_pairs(pairs))
+
+
+def joined_pairs(pairs: DataFrame) -> DataFrame:
+    """Repeated pairs of lines as the longest runs that follow each other in both texts."""
+    firsts = stored(first_places(pairs), "line_pairs")
     repeats = pairs.join(firsts, "hash").where(F.struct("key", "start") != F.col("first")).groupBy("key").agg(
         F.sort_array(F.collect_set(F.struct("start", F.col("first.key").alias("source"),
                                             F.col("first.start").alias("at")))).alias("pairs"))
