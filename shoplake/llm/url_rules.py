@@ -3,17 +3,18 @@
 A URL's tokens are its host's labels and domains, the parts of its path and the
 names of its query's parameters.  FP-growth finds the combinations of tokens that
 often come with a bad label; those with enough pages, support, confidence and lift become
-block rules.  Rules are matched by an inverted index from token to rule: a URL
+block rules.  Rules are matched by an inverted index from their rarest token: a URL
 meets a rule when it meets all of the rule's tokens.  Fixed rules come first, and
 of these the longest that fits.
 
 Edge cases: a URL that is null or has no ``://`` has an empty host and path, no
-tokens and so no rule; repeated rows are judged alike; without labelled pages
+tokens and so no rule; URLs are read whole, however long; repeated rows are judged alike; without labelled pages
 there are no mined rules; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -71,29 +72,52 @@ def url_tokens(url: Column) -> Column:
 
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE,
                lift: float = LIFT, least_pages: int = LEAST_PAGES) -> DataFrame:
-    """``url`` and ``bad`` to ``rule`` (its number), ``tokens`` and ``confidence``; no rule contains another."""
+    """``url`` and ``bad`` to ``rule`` (its number), ``tokens`` (rarest first) and ``confidence``; no rule contains another.
+
+    A token that is a rule by itself is in no longer one, and a token with too few bad pages is in none, so neither
+    reaches FP-growth.  Of tokens that stand on exactly the same pages one is enough.  So a long path that many
+    pages share makes one item, not all combinations of its parts.
+    """
+    pages = stored(labelled.select(F.monotonically_increasing_id().alias("page"), "bad", url_tokens(F.col("url")).alias("tokens")),
+                   "url_tokens")
+    n_pages, n_bad = pages.agg(F.count("*"), F.count_if("bad")).first()
+    least = max(math.ceil(support * n_pages), least_pages)
+    sure = max(confidence, lift * n_bad / max(n_pages, 1))
+    places = pages.select("page", "bad", F.explode("tokens").alias("token"))
+    tokens = stored(places.groupBy("token").agg(
+        F.count("*").alias("n"), F.count_if("bad").alias("n_bad"),
+        *(F.bit_xor(F.xxhash64("page", F.lit(i))).alias(f"pages_{i}") for i in (0, 1))).where(F.col("n_bad") >= least)
+        .withColumn("confidence", F.col("n_bad") / F.col("n")), "frequent_tokens")
+    single = tokens.where(F.col("confidence") >= sure).select(F.array("token").alias("tokens"), "confidence")
+    items = tokens.where(F.col("confidence") < sure).groupBy("pages_0", "pages_1").agg(
+        F.min("token").alias("token"), F.first("n").alias("n"))
     label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
-    baskets = stored(labelled.select(F.concat(url_tokens(F.col("url")), label).alias("items")), "url_tokens")
+    baskets = stored(places.join(items, "token").groupBy("page", "bad").agg(F.collect_list("token").alias("items"))
+                     .select(F.concat("items", label).alias("items")), "url_baskets")
     # Half a page less, so that rounding never asks for one more.
-    least = (least_pages - 0.5) / max(baskets.count(), 1)
-    model = FPGrowth(itemsCol="items", minSupport=min(max(support, least), 1.0), minConfidence=confidence).fit(baskets)
-    found = (model.associationRules.where((F.col("consequent") == F.array(F.lit(BAD))) & (F.col("lift") >= lift)
-                                          & (F.col("support") >= least))
-             .select(F.sort_array("antecedent").alias("tokens"), "confidence"))
-    found = stored(found.withColumn("rule", F.xxhash64("tokens")), "url_rules")
-    shorter = found.select(F.col("rule").alias("other"), F.col("tokens").alias("fewer"))
-    index = found.select("rule", "tokens", F.explode("tokens").alias("token"))
-    wider = (index.join(shorter.withColumn("token", F.get("fewer", F.lit(0))), "token")
+    model = FPGrowth(itemsCol="items", minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0),
+                     minConfidence=min(sure, 1.0)).fit(baskets)
+    found = stored(model.associationRules.where((F.col("consequent") == F.array(F.lit(BAD))) & (F.col("confidence") >= sure))
+                   .select(F.xxhash64(F.sort_array("antecedent")).alias("rule"), "antecedent", "confidence"), "url_rules")
+    ordered = (found.select("rule", "confidence", F.explode("antecedent").alias("token")).join(items, "token")
+               .groupBy("rule", "confidence").agg(F.sort_array(F.collect_list(F.struct("n", "token")))["token"].alias("tokens")))
+    ordered = stored(ordered, "ordered_rules")
+    shorter = ordered.select(F.col("rule").alias("other"), F.col("tokens").alias("fewer"), F.get("tokens", F.lit(0)).alias("token"))
+    wider = (ordered.select("rule", "tokens", F.explode("tokens").alias("token")).join(shorter, "token")
              .where((F.col("rule") != F.col("other")) & (F.size(F.array_except("fewer", "tokens")) == 0)))
-    return found.join(wider.select("rule"), "rule", "left_anti")
+    return single.select(F.xxhash64("tokens").alias("rule"), "tokens", "confidence").unionByName(
+        ordered.join(wider.select("rule"), "rule", "left_anti"))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """``url`` and its ``confidence`` for every distinct URL that meets all tokens of a rule."""
-    index = rules.select("rule", "confidence", F.size("tokens").alias("need"), F.explode("tokens").alias("token"))
+    """``url`` and its ``confidence`` for every distinct URL that meets all tokens of a rule.
+
+    The index lists a rule under its rarest token, so common ones like ``host=com`` bring no candidates.
+    """
+    index = rules.select("tokens", "confidence", F.get("tokens", F.lit(0)).alias("token"))
     tokens = urls.select("url").distinct().select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
-    return (tokens.join(index, "token").groupBy("url", "rule", "need", "confidence").count()
-            .where("count = need").groupBy("url").agg(F.max("confidence").alias("confidence")))
+    met = (F.size("tokens") == 1) | (F.size(F.array_except("tokens", url_tokens(F.col("url")))) == 0)
+    return tokens.join(index, "token").where(met).groupBy("url").agg(F.max("confidence").alias("confidence"))
 
 
 def fitting_rule(host: Column, path: Column, rules: tuple[HostRule, ...] = RULES) -> Column:

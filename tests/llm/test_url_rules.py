@@ -61,6 +61,38 @@ def test_one_or_two_bad_pages_make_no_rule(spark):
     assert rules(3, 50) == [["host=bad.org"]]
 
 
+def test_long_shared_paths_make_no_combinations(spark):
+    """Forty path parts that the same pages share, alone a sign of nothing, and forty that only bad pages have."""
+    common, spam = ("/".join(f"{name}{i}" for i in range(40)) for name in ("part", "win"))
+    urls = [(f"http://a.org/{common}/{page}", page == "x") for page in "xyz"] * 5
+    urls += [(f"http://b.org/{spam}/x", True)] * 3 + [(f"http://c.org/{page}", False) for page in "xxxxxxxxyz"]
+    rules = url_rules.mine_rules(spark.createDataFrame(urls, "url string, bad boolean"))
+    found = {tuple(r.tokens) for r in rules.collect()}
+    assert found == {("host=b.org",), *((f"path=win{i}",) for i in range(40)), ("host=a.org", "path=x")}
+    tests = spark.createDataFrame([(f"http://a.org/{common}/x",), ("http://a.org/y",), ("http://c.org/x",), ("http://d.com/win7",)],
+                                  "url string")
+    assert {r.url for r in url_rules.match_rules(tests, rules).collect()} == {f"http://a.org/{common}/x", "http://d.com/win7"}
+
+
+def test_mined_rules_equal_a_search_of_all_combinations(spark):
+    rng = random.Random(8)
+    urls = []
+    for _ in range(300):
+        parts = [p for p in "abcde" if rng.random() < 0.5]
+        urls.append(("http://x/" + "/".join(parts), rng.random() < (0.9 if {"a", "b"} <= set(parts) else 0.2)))
+    got = {frozenset(r.tokens): r.confidence
+           for r in url_rules.mine_rules(spark.createDataFrame(urls, "url string, bad boolean")).collect()}
+    sets = [({"host=x", *(f"path={p}" for p in u[9:].split("/") if p)}, bad) for u, bad in urls]
+    share, want = sum(bad for _, bad in sets) / len(sets), {}
+    for size in range(1, 7):
+        for rule in itertools.combinations(["host=x", *(f"path={p}" for p in "abcde")], size):
+            met = [bad for tokens, bad in sets if tokens >= set(rule)]
+            if sum(met) >= 3 and sum(met) / len(met) >= max(0.6, 1.5 * share) and not any(r <= set(rule) for r in want):
+                want[frozenset(rule)] = sum(met) / len(met)
+    assert got.keys() == want.keys() and len(want) > 0
+    assert all(abs(got[r] - want[r]) < 1e-9 for r in want)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "page_id long, url string, bad boolean")
     some = spark.createDataFrame([(1, "http://a.org/", False)], "page_id long, url string, bad boolean")
