@@ -6,7 +6,9 @@ may be.  ``judge`` compiles the table into one projection; no user function
 runs.
 
 Edge cases: texts are judged whole, however long; a null text counts as an empty
-one and fails the length rule; a text with no word has all measures 0; repeated rows
+one and fails the length rule; a text with no word has all measures 0; stop words are
+those of the text's language, of all languages where it is null or ``docs`` has no such
+column, and the rule is skipped for a language without a list; repeated rows
 are judged alike; an empty table gives an empty result; other
 columns of the input are ignored by ``judge`` and returned as they were by
 ``keep_good``.
@@ -25,11 +27,13 @@ from shoplake.session import read_table
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
 
-# The most frequent function words of English, German, French and Spanish.
-STOP_WORDS = ("the of and to in is it that for was with as on be at by this are from or an "
-              "der die das und ist in zu den mit von für auf nicht ein eine im sich des dem "
-              "le la les de des et un une du en est que qui dans pour par sur au "
-              "el los las y del se con una su al lo como más por para").split()
+# The most frequent function words, by language.
+STOP_WORDS = {
+    "en": "the of and to in is it that for was with as on be at by this are from or an",
+    "de": "der die das und ist in zu den mit von für auf nicht ein eine im sich des dem",
+    "fr": "le la les de des et un une du en est que qui dans pour par sur au",
+    "es": "el la los las de y en un que del se con una por su al lo como más para",
+}
 
 
 class Rule(NamedTuple):
@@ -84,15 +88,23 @@ def repeated_window_words(rows: DataFrame, size: int = 3) -> DataFrame:
                        .otherwise(covered["words"]).alias("n_repeat_words"))
 
 
+def stop_words_of(lang: Column) -> Column:
+    """The stop words of a language code; those of all languages if it is null, and null if there is no list for it."""
+    every = F.array(*map(F.lit, dict.fromkeys(" ".join(STOP_WORDS.values()).split())))
+    found = F.when(lang.isNull(), every)
+    for code, words in STOP_WORDS.items():
+        found = found.when(F.lower(F.substring_index(lang, "-", 1)) == code, F.array(*map(F.lit, words.split())))
+    return found
+
+
 def measures(texts: DataFrame) -> DataFrame:
-    """``id`` and ``text`` (whole, null for none) to ``id`` and every measure."""
+    """``id``, ``text`` (whole, null for none) and ``lang`` to ``id`` and every measure."""
     text = F.coalesce(F.col("text"), F.lit(""))
     trimmed = F.btrim(text, F.lit(SPACE))
     split = texts.select(
-        "id", text.alias("text"),
+        "id", text.alias("text"), stop_words_of(F.col("lang")).alias("stop_words"),
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES)).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "").alias("lines"))
-    stop_words = F.array(*map(F.lit, dict.fromkeys(STOP_WORDS)))
     return repeated_window_words(split.select(
         "id",
         F.size("words").cast("bigint").alias("n_words"),
@@ -100,12 +112,12 @@ def measures(texts: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        F.size(F.array_intersect("words", stop_words)).cast("bigint").alias("n_stop_words"),
+        F.when(F.col("stop_words").isNotNull(), F.size(F.array_intersect("words", "stop_words"))).cast("bigint").alias("n_stop_words"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")))
 
 
 def broken(rule: Rule) -> Column:
-    """True where ``rule`` is broken; a ratio over 0 breaks nothing."""
+    """True where ``rule`` is broken; a ratio over 0 and a null measure break nothing."""
     value = F.col(rule.measure)
     bound = F.col(rule.per) if rule.per else F.lit(1)
     sides = []
@@ -116,19 +128,25 @@ def broken(rule: Rule) -> Column:
     return reduce(lambda a, b: a | b, sides)
 
 
+def language(docs: DataFrame, lang_column: str) -> Column:
+    """The language column as text; null if ``docs`` has none."""
+    return (docs[lang_column] if lang_column in docs.columns else F.lit(None)).cast("string").alias("lang")
+
+
 def judge(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          rules: tuple[Rule, ...] = RULES) -> DataFrame:
+          rules: tuple[Rule, ...] = RULES, lang_column: str = "lang") -> DataFrame:
     """Measures, names of the broken rules and ``kept`` for every row of ``docs``."""
-    found = measures(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")))
+    found = measures(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"), language(docs, lang_column)))
     names = F.filter(F.array(*(F.when(broken(r), F.lit(r.name)) for r in rules)), lambda x: x.isNotNull())
     return (found.withColumn("broken_rules", names)
             .withColumn("kept", F.size("broken_rules") == 0)
             .withColumnRenamed("id", id_column))
 
 
-def keep_good(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def keep_good(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES,
+              lang_column: str = "lang") -> DataFrame:
     """The rows of ``docs`` that break no rule, with all their columns."""
-    rows = docs.select(F.struct("*").alias("row"), docs[text_column].alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), docs[text_column].alias("text"), language(docs, lang_column))
     # The optimizer would copy all measures into a filter below them; a numbered row holds the filter above.
     judged = judge(rows, "row", "text", rules).select("row", "kept", F.monotonically_increasing_id().alias("number"))
     return judged.where("kept and number >= 0").select("row.*")
