@@ -5,11 +5,12 @@ Each value found is a protected entity.  In how many documents a term stands tog
 with an entity, and in how many it stands at all, tells how much it reveals: its
 pointwise mutual information with the entity, as a share of the entity's own
 information content.  A term that reveals ``DISCLOSURE`` of an entity becomes a span
-of its own kind wherever it stands in a document that holds the entity.  Values that
-occur once are judged too: what gives them away are terms found almost nowhere else.
+of its own kind wherever it stands in a document that holds the entity.  It takes
+``LEAST_TEXTS`` different texts that hold both: beside a value that occurs once, every
+rare word would look telling.
 ``sanitise`` puts the kind in place of every span.
 
-Edge cases: a null text counts as an empty one without spans; repeated rows are
+Edge cases: texts are read whole, however long and however many values they hold; a null text counts as an empty one without spans; repeated rows are
 searched alike, and equal texts count once, so copies make no term telling;
 spans of different kinds may overlap; an empty table gives an empty result.
 """
@@ -34,7 +35,8 @@ KINDS = ("email", "ip", "card", "phone", "term")
 DISCLOSURE = 0.9
 #: Documents of average content added to those that hold a term, so that a rare term which
 #: stands beside a common value by chance does not count as telling.
-PRIOR = 0.5
+PRIOR = 1.0
+LEAST_TEXTS = 3  # different texts in which a term must stand together with an entity
 COUNTED = 4_000_000  # words of documents that a task counts before it hands them on
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -153,10 +155,7 @@ def telling_terms(found: DataFrame, counts: DataFrame, documents: int) -> DataFr
     """``number`` (of a document) and ``term`` of every term that reveals enough of an entity in the document."""
     entities = found.select("number", "content", F.explode("entities").alias("entity"))
     held = entities.select("entity", "content").distinct().groupBy("entity").agg(F.count("*").alias("texts"))
-    # Values that stand in one text only have the same telling terms, so they count as one.
-    entities = entities.join(stored(held, "entities"), "entity").select(
-        "number", "content", "texts", F.when(F.col("texts") == 1, F.col("content")).otherwise(F.col("entity"))
-        .alias("entity")).distinct()
+    entities = entities.join(stored(held.where(F.col("texts") >= LEAST_TEXTS), "entities"), "entity")
 
     def tells(together):
         chance = F.least(F.col("texts") / F.lit(documents + 1.0), F.lit(1.0))
@@ -169,7 +168,7 @@ def telling_terms(found: DataFrame, counts: DataFrame, documents: int) -> DataFr
     pairs = stored(terms.join(entities, "number").where(tells(F.col("texts"))), "entity_terms")
     telling = (pairs.select("entity", "term", "texts", "count", "content").distinct()
                .groupBy("entity", "term", "texts", "count").agg(F.count("*").alias("together"))
-               .where(tells(F.col("together"))).select("entity", "term"))
+               .where(tells(F.col("together")) & (F.col("together") >= LEAST_TEXTS)).select("entity", "term"))
     return pairs.join(telling, ["entity", "term"]).select("number", "term").distinct()
 
 

@@ -58,17 +58,18 @@ def test_terms_that_give_an_entity_away(spark):
     assert clean[75] is None and clean[76] == "" and clean[77] == "plain"
 
 
-def test_rare_terms_give_a_value_away_that_occurs_once(spark):
+def test_rare_words_beside_a_value_that_occurs_once_or_twice_stay(spark):
+    """Only the words of the address that five texts hold are marked, also in a text with a thousand addresses."""
     rng = random.Random(3)
     filler = lambda: " ".join(rng.choice(["there", "where", "thing", "other", "again"]) for _ in range(60))
-    texts = [f"Zebulon writes from zeb@mail.example.com {filler()} says Zebulon"]
-    texts += [f"{filler()} someone writes from office@mail.example.com {filler()} word{i}" for i in range(60)]
+    texts = [f"Zebulon{i // 2} writes from zeb{i // 2}@mail.example.com {filler()} rare{i}" for i in range(40)]
     texts += [f"{filler()} someone says and writes from home {filler()}" for _ in range(60)]
+    texts += [f"Quuxly writes from quux@mail.example.com {filler()} odd{i}" for i in range(5)]
+    texts += [" ".join(f"seen{i} u{i}@log.example.com" for i in range(1000)) + " quux@mail.example.com Quuxly"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.row.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "term"]
+    got = {r.row.doc_id: {texts[r.row.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"}
            for r in personal_data.private_spans(docs).collect()}
-    assert got.pop(0) == [(0, 7), (len(texts[0]) - 7, len(texts[0]))]
-    assert not any(got.values())
+    assert got == {i: {"Quuxly"} if i >= 100 else set() for i in range(len(texts))}
 
 
 def test_an_empty_table_gives_an_empty_result(spark):
