@@ -249,14 +249,21 @@ def exact_visitors_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_visitor_activity(hits: DataFrame) -> DataFrame:
-    """Per visitor: first and last day, sessions, hits and purchases."""
+    """Per visitor: first and last day, sessions, hits and purchases.
+
+    Hits are first counted per session, day and purchase.  Spark hashes these
+    counts, but sorts its input for the least and greatest text and for several
+    distinct counts; so that takes a few rows for each session, not all hits.
+    """
     purchase = F.when(F.col("eCommerceAction_type") == "6", F.col("transactionId"))
-    return hits.groupBy("fullVisitorId").agg(
+    per_session = hits.groupBy("fullVisitorId", "visitId", "date", purchase.alias("purchase")).agg(
+        F.count(F.lit(1)).alias("hits"))
+    return per_session.groupBy("fullVisitorId").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.countDistinct("visitId").alias("sessions"),
-        F.count(F.lit(1)).alias("hits"),
-        F.countDistinct(purchase).alias("purchases"))
+        F.sum("hits").alias("hits"),
+        F.countDistinct("purchase").alias("purchases"))
 
 
 def visitor_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

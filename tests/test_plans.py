@@ -71,6 +71,11 @@ def test_top_k_sorts_only_k_rows(spark, sf0001):
     assert "TakeOrderedAndProject" in plan_text(sessions.top_viewed_skus(spark, sf0001))
 
 
+def test_visitor_activity_sorts_no_single_hits(spark, sf0001):
+    before_first_shuffle = plan_text(sessions.visitor_activity(spark, sf0001)).rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in before_first_shuffle and "Sort" not in before_first_shuffle
+
+
 def test_first_row_per_key_aggregates_partially(spark, sf0001):
     from shoplake.plans import catalogue
 
