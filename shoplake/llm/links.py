@@ -78,7 +78,7 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, threshold: float) ->
 
     used = stored(texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts), "pair_texts")
     a, b = (used.select(F.col("id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab")
-    return pairs.join(a, "a").join(b, "b").mapInArrow(run, "a long, b long")
+    return pairs.join(a, "a").join(b.hint("merge"), "b").mapInArrow(run, "a long, b long")
 
 
 class Sets:
@@ -171,7 +171,7 @@ def within_groups(members: DataFrame, keys: list[str], found: DataFrame, details
         F.col("component") == F.col("most.component"), at_home).otherwise(F.array_union(at_home, away))
     dealt = groups.select("id", "component", *keys, F.inline(cells))
     for table in details:
-        dealt = dealt.join(stored(texts_of(groups, table), "group_details"), "id")
+        dealt = dealt.join(stored(texts_of(groups, table), "group_details").hint("merge"), "id")
 
     def run(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from shoplake.llm.components import connected_components
+from shoplake.llm.components import connected_components, large_star, small_star
 
 
 def test_equals_union_find(spark):
@@ -30,3 +30,12 @@ def test_equals_union_find(spark):
 
 def test_no_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_links_are_not_broadcast(spark, scratch):
+    """However small their files are, as these say little about the links' size in memory."""
+    spark.createDataFrame([(2, 1), (3, 2)], "id long, component long").write.parquet(scratch)
+    links = spark.read.parquet(scratch)
+    for joined in (large_star(links), small_star(links), links.join(connected_components(links.toDF("a", "b")), "id")):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
