@@ -1,4 +1,4 @@
-"""Repeated paragraphs: MinHash banding, exact verification and components.
+"""Repeated paragraphs and passages: MinHash banding, exact verification and components; winnowed runs of words.
 
 A line of ``least`` words or more is a paragraph.  Shorter lines that follow each other
 without a blank line between them are one paragraph together, if they have as many
@@ -10,6 +10,10 @@ verified by the exact Jaccard similarity of their sets, and clustered by connect
 components.  The first paragraph of a cluster (smallest document id, then first in its
 text) stays.
 
+A passage may also stand amid other text, or across lines.  So the hashes of all runs of
+``RUN`` words are winnowed: the least of every ``WINDOW`` neighbours is looked up in the other
+documents.  Any ``RUN + WINDOW - 1`` words or more that two documents share hold such a run.
+
 Edge cases: a null or empty text has no paragraph; texts are read whole, however long; a
 document without an id is left out; rows that share an id are one document, whose
 paragraphs are numbered alike; an empty table gives an empty result.
@@ -22,16 +26,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm import links, shingles
 from shoplake.llm.stored import batch_texts, stored
+from shoplake.llm.substrings import least_in_windows
 from shoplake.session import read_table
 
 LEAST = 20     # words of a paragraph
 ROWS = 5       # MinHash values in a band; two sets with 0.3 in common share one of 18 bands in 4 cases of 100
 MISSED = 1e-3  # chance that a pair at the threshold shares no band
+RUN = 30       # words that are looked up together to find a passage
+WINDOW = 20    # neighbouring runs of which the one with the least hash is looked up
 
 
 def bands_for(threshold: float, rows: int = ROWS, missed: float = MISSED) -> int:
@@ -101,8 +108,9 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
     texts = docs.where(docs[id_column].isNotNull()).select(
         docs[id_column].cast("bigint").alias("doc_id"), docs[text_column].alias("text"))
     placed = stored(banded(paragraphs(texts, least), size, bands_for(threshold)), "paragraphs")
-    members = stored(links.with_hubs(placed.dropDuplicates(["id"]).select("id", F.posexplode("bands").alias("band", "bits")),
-                                     "band", "bits"), "paragraph_bands")
+    # Dealt by band once, for both the groups' hubs and their members.
+    bands = placed.dropDuplicates(["id"]).select("id", F.posexplode("bands").alias("band", "bits")).repartition("band", "bits")
+    members = stored(links.with_hubs(bands, "band", "bits"), "paragraph_bands")
 
     # One place of each colliding class gives its text.
     places = (placed.join(members.select("id").distinct(), "id").groupBy("id")
@@ -124,6 +132,70 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
         (F.col("first") == F.struct("doc_id", "number")).alias("kept"))
 
 
+def winnowed(texts: DataFrame, run: int, window: int) -> DataFrame:
+    """``doc_id`` and ``text`` to the ``hash``, first ``word`` and its line ``number`` (from 0) of the runs to look up."""
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shingles.Words()
+        for batch in batches:
+            for at, _, data, bounds in shingles.blocks(batch["text"].fill_null("")):
+                lines = np.unique(np.concatenate([bounds, np.flatnonzero(data == ord("\n")) + 1]))
+                hashes, firsts = words(data, lines)
+                if len(hashes) < run + window - 1:
+                    continue
+                if len(hashes) > len(words.powers):
+                    words.grow(len(hashes))
+                sums = np.concatenate([np.zeros(1, "uint64"), np.cumsum(hashes * words.powers[:len(hashes)])])
+                places = len(hashes) - run + 1
+                values = shingles.mix((sums[run:] - sums[:-run]) * words.inverses[:places])
+                # A run is the least of some window if none of its windows has a smaller one.
+                edge = np.zeros(window - 1, "uint64")
+                least = np.concatenate([edge, least_in_windows(values, window), edge])
+                chosen = np.flatnonzero(values == ~least_in_windows(~least, window))
+                first_lines = np.searchsorted(lines, bounds)
+                ends = firsts[first_lines]
+                text = np.searchsorted(ends, chosen, "right") - 1
+                inside = chosen + run <= ends[text + 1]
+                chosen, text = chosen[inside], text[inside]
+                number = np.searchsorted(firsts, chosen, "right") - 1 - first_lines[text]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(text + at)), pa.array((chosen - ends[text]).astype("int32")),
+                     pa.array(number.astype("int32")), pa.array(values[chosen].view("int64"))],
+                    ["doc_id", "word", "number", "hash"])
+
+    return texts.mapInArrow(runs, "doc_id long, word int, number int, hash long")
+
+
+def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", run: int = RUN,
+                      window: int = WINDOW) -> DataFrame:
+    """Every passage that documents share word for word (ASCII case aside), wherever it stands in their texts.
+
+    ``doc_id``, ``number`` (the line it begins in, from 0), ``word`` (its first, from 0) and ``n_words``; the same of its
+    first place, ``first_doc_id`` and ``first_number``; and whether it is ``kept``, as it is that place.  A passage may
+    reach up to ``window`` words further on either side; what only later documents show of its ends has its own row.
+    """
+    batch_texts(docs.sparkSession)
+    texts = docs.where(docs[id_column].isNotNull()).select(
+        docs[id_column].cast("bigint").alias("doc_id"), docs[text_column].alias("text"))
+    places = winnowed(texts, run, window).repartition("hash")
+    firsts = places.groupBy("hash").agg(
+        F.min(F.struct("doc_id", "word", "number")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
+    shared = places.join(firsts.select("hash", "first"), "hash").select(
+        "doc_id", "word", "number", "first", (F.col("first.word") - F.col("word")).alias("shift")).distinct()
+
+    # Runs that follow or overlap each other in both texts are one passage.
+    order = Window.partitionBy("doc_id", "first.doc_id", "shift").orderBy("word")
+    begins = F.coalesce(F.col("word") > F.lag("word").over(order) + run, F.lit(True))
+    parts = shared.withColumn("begins", begins.cast("int")).withColumn("part", F.sum("begins").over(order))
+    return parts.groupBy("doc_id", F.col("first.doc_id").alias("first_doc_id"), "shift", "part").agg(
+        F.min(F.struct("word", "number", "first")).alias("at"), (F.max("word") - F.min("word") + run).alias("n_words")).select(
+        "doc_id", "at.number", "first_doc_id", F.col("at.first.number").alias("first_number"),
+        ((F.col("doc_id") == F.col("first_doc_id")) & (F.col("shift") == 0)).alias("kept"), "at.word", "n_words")
+
+
 def document_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The paragraphs that documents share, exactly or nearly."""
-    return repeated_paragraphs(read_table(spark, tables_dir, "documents"))
+    """The paragraphs that documents share, exactly or nearly, and the passages that they share amid other text.
+
+    ``word`` and ``n_words`` tell where in the text a passage stands; they are null for whole paragraphs.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    return repeated_paragraphs(docs).unionByName(repeated_passages(docs), allowMissingColumns=True)

@@ -38,3 +38,42 @@ def test_paragraphs_are_long_lines_and_runs_of_short_ones():
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert paragraphs.repeated_paragraphs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_finds_passages_amid_other_text(spark):
+    rng = random.Random(5)
+    prose = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
+    passages = [prose(n) for n in (49, 60, 200)]
+    docs, want = [], set()
+    for i in range(90):  # every third text holds no passage
+        before, after = prose(rng.randrange(300)), prose(rng.randrange(300))
+        words = before + (passages[i // 3 % 3] if i % 3 else []) + after
+        text = "".join(w + rng.choice("    \n") for w in words)
+        docs.append((i, text))
+        if i % 3:
+            want.add((i, i // 3 % 3, len(before), text))
+    docs += [(200, None), (201, ""), (None, docs[1][1]), docs[1]]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    got = paragraphs.repeated_passages(table).collect()
+    assert {r.doc_id for r in got} == {i for i, *_ in want}
+    for i, kind, begin, text in want:
+        rows, size = [r for r in got if r.doc_id == i], len(passages[kind])
+        for row in rows:
+            assert begin <= row.word and row.word + row.n_words <= begin + size
+            assert row.number == text.split(passages[kind][row.word - begin])[0].count("\n")
+            assert row.kept == (row.first_doc_id == i)
+        longest = max(rows, key=lambda r: r.n_words)
+        assert longest.n_words > size - 2 * paragraphs.WINDOW
+        assert longest.first_doc_id == 1 + 3 * kind
+
+
+def test_a_table_has_its_passages_and_paragraphs(spark, scratch):
+    rng = random.Random(6)
+    prose = lambda n: " ".join(f"w{rng.randrange(10 ** 9)}" for _ in range(n))
+    paragraph, passage = prose(25), prose(60)
+    texts = [f"{prose(9)}\n{paragraph}", f"{paragraph}\n{prose(9)}", f"{prose(90)} {passage} {prose(90)}",
+             f"{prose(120)} {passage} {prose(70)}", prose(200)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = paragraphs.document_paragraphs(spark, scratch).collect()
+    assert {(r.doc_id, r.first_doc_id, r.n_words is None) for r in rows} == {
+        (0, 0, True), (1, 0, True), (2, 2, False), (3, 2, False)}
