@@ -144,22 +144,27 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     runs = stored(runs.where(whole | F.col("recurs") | (F.col("low") < F.col("high"))).where(~F.coalesce(again, F.lit(False)))
                   .select(*key, "start", "count", whole.alias("whole")), "runs")
     open_runs = runs.where("not whole").groupBy(*key).agg(F.collect_list(F.struct("start", "count")).alias("runs"))
-    places = single_places(texts.dropDuplicates(key).join(open_runs, key), length)
-    earlier = F.lag("start").over(Window.partitionBy("hash").orderBy(*key, "start"))
-    repeated = places.withColumn("earlier", earlier).where("earlier is not null")
-    gone = runs.where("whole").select(*key, "start", (F.col("start") + F.col("count") + length - 1).alias("end"))
-    gone = gone.unionByName(repeated.select(*key, "start", (F.col("start") + length).alias("end")))
-    gone = gone.groupBy(*key).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
+    # This join takes whole rows, as the last one does, so the texts are dealt by key once for both.
+    places = single_places(rows.join(open_runs, key), length)
+    order = Window.partitionBy("hash").orderBy(*key, "start")
+    firsts = places.select(*key, "start", *(F.first(c).over(order).alias(f"first_{c}") for c in (*key, "start")))
+    repeated = firsts.where(" or ".join(f"{c} <> first_{c}" for c in (*key, "start")))
+    gone = runs.where("whole").select(*key, F.struct("start", (F.col("start") + F.col("count") + length - 1).alias("end"))
+                                      .alias("run"))
+    gone = gone.unionByName(repeated.select(*key, F.col("start").alias("place")), allowMissingColumns=True)
+    gone = gone.groupBy(*key).agg(F.collect_list("run").alias("gone"), F.collect_list("place").alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, spans in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["gone"]):
+            for text, spans, places in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["gone"], batch["places"]):
                 data = np.frombuffer(text, "uint8")
                 change = np.zeros(len(data) + 1, "int64")
                 if spans.is_valid:
                     np.add.at(change, spans.values.field(0).to_numpy(), 1)
                     np.add.at(change, spans.values.field(1).to_numpy(), -1)
+                    np.add.at(change, places.values.to_numpy(), 1)
+                    np.add.at(change, places.values.to_numpy() + length, -1)
                 inside = np.cumsum(change) > 0
                 edges = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).tolist()
                 sizes.append(len(data))
@@ -169,7 +174,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(sizes, pa.int64()), spans,
                                               pa.array(kept, pa.binary())], ["row", "n_bytes", "removed", "kept"])
 
-    marked = rows.join(gone, key, "left").select("row", "text", "gone")
+    marked = rows.join(gone, key, "left").select("row", "text", "gone", "places")
     schema = T.StructType([rows.schema["row"], *T._parse_datatype_string(
         "n_bytes long, removed array<struct<start:bigint,end:bigint>>, kept binary")])
     return marked.mapInArrow(cut, schema)
