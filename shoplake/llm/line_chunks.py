@@ -17,14 +17,10 @@ returned.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shoplake.llm.stored import batch_texts, stored
+from shoplake.llm.stored import stored
 from shoplake.session import read_table
 
 CHUNK_LINES = 8  # lines of a chunk, on average
@@ -98,30 +94,18 @@ def joined_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def earlier_lines(rows: DataFrame, runs: DataFrame, text_column: str) -> DataFrame:
-    """The lines ``earlier`` that each run repeats, by ``source``, ``at`` and ``size``.
-
-    All columns of ``rows`` reach the function, so texts dealt by key for it are dealt for later joins by key, too.
-    """
+    """The lines ``earlier`` that each run repeats, by ``source``, ``at`` and ``size``."""
     wanted = runs.groupBy(F.col("source").alias("key")).agg(F.collect_set(F.struct("at", "size")).alias("wanted"))
-    key_type = rows.schema["key"].dataType
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = []
-            for i, (text, some) in enumerate(zip(batch["row"].field(text_column).to_pylist(), batch["wanted"].to_pylist())):
-                lines = text.split("\n")
-                places += [(i, at, size, "\n".join(lines[at:at + size])) for at, size in (run.values() for run in some)]
-            row, at, size, earlier = zip(*places) if places else [[]] * 4
-            yield pa.RecordBatch.from_arrays([batch["key"].take(pa.array(row, pa.int64())), pa.array(at, pa.int32()), pa.array(
-                size, pa.int32()), pa.array(earlier, pa.string())], ["source", "at", "size", "earlier"])
-
-    schema = T.StructType([T.StructField("source", key_type), *T._parse_datatype_string("at int, size int, earlier string")])
-    return rows.join(wanted, "key").mapInArrow(cut, schema).dropDuplicates(["source", "at", "size"])
+    # The lambda takes the whole row, so texts dealt by key for it are dealt for later joins by key, too.
+    lines = F.transform(F.array("row"), lambda row: F.split(row[text_column], "\n"))
+    cut = rows.join(wanted, "key").select("key", "wanted", F.explode(lines).alias("lines")).select(
+        "key", "lines", F.explode("wanted").alias("run"))
+    return cut.select(F.col("key").alias("source"), "run.at", "run.size", F.array_join(
+        F.slice("lines", F.col("run.at") + 1, F.col("run.size")), "\n").alias("earlier")).dropDuplicates(["source", "at", "size"])
 
 
 def remove_repeated(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` in the struct ``row`` without repeated runs of lines, and ``removed``, their number of lines."""
-    batch_texts(docs.sparkSession)
     key = F.struct(docs[id_column].isNull().alias("no_id"), docs[id_column].alias("id"),
                    F.xxhash64(docs[text_column]).alias("text_hash"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"))

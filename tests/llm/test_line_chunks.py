@@ -71,3 +71,11 @@ def test_whole_texts_are_shuffled_once(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_all_steps_are_spark_operations(spark):
+    docs = spark.createDataFrame([(1, "a\nb\nc"), (2, "x\na\nb")], "doc_id long, text string")
+    edited = line_chunks.remove_repeated(docs)
+    assert {r.row.doc_id: r.row.text for r in edited.collect()} == {1: "a\nb\nc", 2: "x"}
+    plan = edited._jdf.queryExecution().toString()
+    assert not [node for node in ("Arrow", "Pandas", "Python") if node in plan]
