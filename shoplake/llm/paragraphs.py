@@ -39,6 +39,7 @@ ROWS = 5       # MinHash values in a band; two sets with 0.3 in common share one
 MISSED = 1e-3  # chance that a pair at the threshold shares no band
 RUN = 30       # words that are looked up together to find a passage
 WINDOW = 20    # neighbouring runs of which the one with the least hash is looked up
+WORDS = 1 << 20  # 64-bit numbers, at most, that tell which rows a join may need
 
 
 def bands_for(threshold: float, rows: int = ROWS, missed: float = MISSED) -> int:
@@ -100,6 +101,19 @@ def banded(paragraphs: DataFrame, size: int, n_bands: int, with_text: bool = Fal
     return paragraphs.mapInArrow(run, "doc_id long, number int, id long, bands array<long>" + ", text string" * with_text)
 
 
+def may_match(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose ``keys`` stand in ``wanted``, and few others: what a join of both needs to shuffle.
+
+    Keys set one bit each in ``WORDS`` numbers, so what is broadcast stays small, however many rows are wanted.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(64 * WORDS))
+    word, place = F.shiftright(bit, 6), bit.bitwiseAND(63).cast("int")
+    bits = wanted.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("_bits"))
+    return rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.getbit("_bits", place) == 1).drop(
+        "_word", "_bits")
+
+
 def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5,
                         threshold: float = 0.8, least: int = LEAST) -> DataFrame:
     """Every paragraph of a cluster of several: ``doc_id``, ``number`` (its first line, from 0), ``first_doc_id`` and
@@ -116,8 +130,8 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
     places = (placed.join(members.select("id").distinct(), "id").groupBy("id")
               .agg(F.min(F.struct("doc_id", "number")).alias("at")).select("id", "at.*"))
     places = stored(places, "places")
-    holders = texts.join(places.select("doc_id").distinct(), "doc_id")
-    used = banded(paragraphs(holders, least), size, 1, with_text=True).join(places, ["doc_id", "number", "id"])
+    used = may_match(paragraphs(texts, least), places, "doc_id", "number")
+    used = banded(used, size, 1, with_text=True).join(places, ["doc_id", "number", "id"])
     used = stored(used.dropDuplicates(["id"]).select("id", "text"), "paragraph_texts")
     found = links.linked_components(
         members, ["band", "bits"], lambda pairs: pairs, used, [], size, threshold,

@@ -40,6 +40,40 @@ def test_an_empty_table_gives_an_empty_result(spark):
     assert paragraphs.repeated_paragraphs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_rows_that_a_join_may_need(spark):
+    rows = spark.range(3000).selectExpr("id % 1000 AS doc_id", "CAST(id / 1000 AS int) AS number", "id")
+    wanted = rows.where("id % 7 = 0")
+    got = {r.id for r in paragraphs.may_match(rows, wanted, "doc_id", "number").collect()}
+    assert got >= set(range(0, 3000, 7))
+    assert len(got) < 450
+    assert paragraphs.may_match(rows, wanted.where("false"), "doc_id", "number").count() == 0
+
+
+def test_only_texts_that_may_repeat_are_shuffled(spark, monkeypatch):
+    plans, store = {}, paragraphs.stored
+
+    def recorded(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(paragraphs, "stored", recorded)
+    settings = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name, None) for name in settings}
+    shared = " ".join(f"w{n}" for n in range(25))
+    docs = [(i, f"{shared}\n" * (i < 2) + " ".join(f"w{i}_{n}" for n in range(25))) for i in range(9)]
+    try:
+        for name in settings:
+            spark.conf.set(name, "-1")
+        found = paragraphs.repeated_paragraphs(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert {(r.doc_id, r.number, r.first_doc_id) for r in found} == {(0, 0, 0), (1, 0, 0)}
+    texts = plans["paragraph_texts"]
+    # The rows left by the broadcast join are the first that are dealt by key.
+    assert texts.count("SortMergeJoin") == texts.count("BroadcastHashJoin") == 1
+
+
 def test_finds_passages_amid_other_text(spark):
     rng = random.Random(5)
     prose = lambda n: [f"w{rng.randrange(10 ** 9)}" for _ in range(n)]
