@@ -43,3 +43,11 @@ def test_copies_of_several_lines_leave_no_fragments(spark):
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts * 3)], "doc_id long, text string, n_chars long")
     left = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_lines(spark, docs, "").collect()}
     assert left == dict(enumerate(texts))
+
+
+def test_repeated_lines_go_by_spark_operations(spark):
+    docs = spark.createDataFrame([(1, "a\nb\nc", 5), (2, "x\na\nb", 5)], "doc_id long, text string, n_chars long")
+    edited = corpus_pipeline.without_repeated_lines(spark, docs, "")
+    assert {tuple(r) for r in edited.collect()} == {(1, "a\nb\nc", 5), (2, "x", 1)}
+    plan = edited._jdf.queryExecution().toString()
+    assert not [node for node in ("Arrow", "Pandas", "Python") if node in plan]
